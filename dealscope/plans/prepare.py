@@ -39,7 +39,12 @@ def analysis_rows(rows: DataFrame) -> DataFrame:
 def normalise_deals(rows: DataFrame) -> DataFrame:
     """The normalised analysis table: complete rows, clean funnel names, client id and
     type, and the creation time truncated to its UTC date."""
-    return analysis_rows(rows).select(
+    return normalised_columns(analysis_rows(rows))
+
+
+def normalised_columns(analysis: DataFrame) -> DataFrame:
+    """Analysis rows in the columns of the normalised table."""
+    return analysis.select(
         "export_pos",
         "deal_id",
         "stage_detail",

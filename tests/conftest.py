@@ -60,6 +60,8 @@ def duck_query(sql: str, data_dir: str, tables=TABLES):
 
 
 def norm_value(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
