@@ -30,7 +30,7 @@ def assign_date_windows(df: DataFrame, windows: DataFrame, day_col: str = "day")
     if span is None or span["lo"] is None:
         return df.limit(0).withColumn("window_no", F.lit(None).cast("int"))
     pruned = df.filter(F.col(day_col).between(F.lit(span["lo"]), F.lit(span["hi"])))
-    wb = checked_broadcast(wins)
+    wb = checked_broadcast(wins, bound_by=windows)
     joined = pruned.join(wb, F.col(day_col).between(F.col("start_date"), F.col("end_date")), "inner")
     return joined.drop("start_date", "end_date")
 

@@ -4,6 +4,8 @@ A plain ``row_number()`` over an unpartitioned window moves every row into one
 task. Here rows are grouped into blocks of the ordering key; rows are numbered
 inside their block (one window partition per block), each block's size is counted,
 and a running sum over the small table of block sizes gives every block its offset.
+The offsets table has one row per block; adaptive execution measures it and
+broadcasts it when it is small.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.session import MAX_BROADCAST_ROWS, checked_broadcast
 
 
 def number_rows(
@@ -28,6 +29,6 @@ def number_rows(
     sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_block", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    joined = within.join(checked_broadcast(offsets, MAX_BROADCAST_ROWS), "_block", "inner")
+    joined = within.join(offsets, "_block", "inner")
     seq = F.col("_offset") + F.col("_rn") + F.lit(start - 1)
     return joined.withColumn(name, seq.cast("long")).drop("_block", "_rn", "_offset")

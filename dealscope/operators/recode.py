@@ -20,6 +20,6 @@ def recode_map(recodes: DataFrame, map_name: str) -> DataFrame:
 def recode_stages(df: DataFrame, recodes: DataFrame, map_name: str, column: str = "stage_detail") -> DataFrame:
     """Replace labels equal to a ``from_label`` of the map by its ``to_label``; other labels,
     nulls included, pass unchanged. Matching is exact, so case and spaces matter."""
-    pairs = checked_broadcast(recode_map(recodes, map_name).withColumnRenamed("from_label", "_from"))
+    pairs = checked_broadcast(recode_map(recodes, map_name).withColumnRenamed("from_label", "_from"), bound_by=recodes)
     joined = df.join(pairs, F.col(column) == F.col("_from"), "left")
     return joined.withColumn(column, F.coalesce(F.col("to_label"), F.col(column))).drop("_from", "to_label")

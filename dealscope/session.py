@@ -37,14 +37,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_dir(spark), "dealscope", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
 
-    Beyond that bound the table is returned unmarked, so the join falls back to a
-    shuffle join that Spark plans (and adaptive execution may still broadcast).
-    Meant for small parameter tables read from storage, where the count is cheap.
+    ``bound_by`` is a table at least as large as ``df`` (such as the stored table an
+    aggregate is computed from) whose count is cheaper to take. Beyond the bound the
+    table is returned unmarked, so the join falls back to a shuffle join that Spark
+    plans (and adaptive execution may still broadcast). Meant for small parameter
+    tables read from storage, where the count is cheap.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -8,9 +8,9 @@ cannot duplicate:
 * daily leads: a streaming count per creation day; every micro-batch writes the
   days it changed into a folder named after the batch id (overwrite), and the
   current table is the newest row per day.
-* clients by funnel: per-client state of the newest open deal; when a client's
-  newest deal moves to another funnel, the job appends ``-1`` for the old funnel
-  and ``+1`` for the new one. The table is the sum of moves per funnel.
+* clients by funnel: per-client state of the newest open deal (a streaming
+  aggregate); every micro-batch writes the clients it changed into a folder named
+  after the batch id, and the table counts clients by their newest update.
 * page ingest: page ids already seen are kept in state, so a page fetched twice
   adds its deals once; every micro-batch writes its deals and quarantined deals
   into folders named after the batch id (overwrite).
@@ -19,13 +19,9 @@ cannot duplicate:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealscope import schemas
 from dealscope import vocabulary as V
@@ -96,33 +92,6 @@ def read_daily_leads(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Clients by funnel ------------------------------------------------------------
 
-_MOVE_SCHEMA = "stage_name string, delta long"
-_STATE_SCHEMA = "day int, export_pos long, stage_name string"
-
-
-def _track_newest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one client's newest open deal (latest day, then smallest export position);
-    emit the funnel move when it changes. Reads the client's rows chunk by chunk, so
-    memory stays constant however many rows a client has."""
-    best = state.get if state.exists else None
-    old_funnel = best[2] if best is not None else None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        ordered = chunk.sort_values(["day", "export_pos"], ascending=[False, True])
-        top = ordered.iloc[0]
-        candidate = (int(top["day"]), int(top["export_pos"]), str(top["stage_name"]))
-        if best is None or (candidate[0], -candidate[1]) > (best[0], -best[1]):
-            best = candidate
-    if best is None:
-        return
-    state.update(best)
-    if best[2] != old_funnel:
-        moves = [(best[2], 1)]
-        if old_funnel is not None:
-            moves.append((old_funnel, -1))
-        yield pd.DataFrame(moves, columns=["stage_name", "delta"])
-
 
 def open_client_rows(rows: DataFrame) -> DataFrame:
     """Complete open rows with a client: client id, UTC day number, position, funnel."""
@@ -138,21 +107,32 @@ def open_client_rows(rows: DataFrame) -> DataFrame:
 def start_clients_by_funnel(
     rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-client newest open deals and append funnel moves to ``out_dir/moves``."""
-    moves = (
-        open_client_rows(rows)
-        .groupBy("id")
-        .applyInPandasWithState(_track_newest, _MOVE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Maintain each client's newest open deal (latest day, then smallest export
+    position) in the state store and write the clients it changed in each micro-batch
+    to ``out_dir/clients/batch_id=N``.
+
+    The per-client state is a streaming aggregate, combined map-side before the
+    shuffle, so a client holding a large share of the rows is reduced to one row per
+    task before it reaches its state partition."""
+    newest_key = F.struct(F.col("day"), (-F.col("export_pos")).alias("neg_pos"))
+    per_client = open_client_rows(rows).groupBy("id").agg(
+        F.max_by("stage_name", newest_key).alias("stage_name"), F.max(newest_key).alias("newest")
     )
-    writer = moves.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out_dir, "moves"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("id", "stage_name").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "clients", f"batch_id={batch_id}")
+        )
+
+    writer = per_client.writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, checkpoint_dir, available_now)
 
 
 def read_clients_by_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current clients per funnel: the sum of moves, funnels with no client left out."""
-    moves = spark.read.schema(_MOVE_SCHEMA).parquet(os.path.join(out_dir, "moves"))
-    totals = moves.groupBy("stage_name").agg(F.sum("delta").cast("long").alias("client_count"))
-    return totals.filter(F.col("client_count") > 0)
+    """Current clients per funnel: every client in the funnel of its newest update."""
+    updates = spark.read.schema("id long, stage_name string, batch_id long").parquet(os.path.join(out_dir, "clients"))
+    current = updates.groupBy("id").agg(F.max_by("stage_name", "batch_id").alias("stage_name"))
+    return current.groupBy("stage_name").agg(F.count(F.lit(1)).alias("client_count"))
 
 
 # Page ingest ------------------------------------------------------------------

@@ -34,7 +34,7 @@ def _stage(df, src, key, parts, which):
     width = (bounds["hi"] - bounds["lo"]) / parts + 1
     slot = F.floor((F.col(key) - F.lit(bounds["lo"])) / F.lit(width))
     for b in which:
-        df.filter(slot == F.lit(b)).write.mode("append").parquet(src)
+        df.filter(slot == F.lit(b)).coalesce(1).write.mode("append").parquet(src)
 
 
 def _two_rounds(df, key, start):
