@@ -15,6 +15,7 @@ from dealscope.functions.columns import funnel_category, percent_label, rounded_
 from dealscope.operators.filters import exclude_labels_containing, filter_status
 from dealscope.operators.grouping import count_by, mean_strict, with_group_share
 from dealscope.operators.ordering import with_position
+from dealscope.plans.prepare import VALID_ROWS_SQL, analysis_rows
 from dealscope.sources import tables
 
 
@@ -79,6 +80,13 @@ def stage_ordinal_order(rows: DataFrame) -> DataFrame:
     return ordered.select("stage_name", "stage_detail", "stage_detail_number", "position")
 
 
+def stage_status_funnel_matrix(deals: DataFrame) -> DataFrame:
+    """Deals per clean funnel, stage label and status, with each cell's fraction of its
+    funnel's deals: the table behind a funnel-by-status heatmap."""
+    cells = count_by(deals, ["stage_name", "stage_detail", "stage_status"], "deals")
+    return with_group_share(cells, ["stage_name"], "deals", "funnel_share")
+
+
 def run_status_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_stage_counts(tables.deal_rows(spark, data_dir))
 
@@ -103,6 +111,10 @@ def run_funnel_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_category_counts(tables.deal_rows(spark, data_dir))
 
 
+def run_stage_status_funnel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_status_funnel_matrix(analysis_rows(tables.deal_rows(spark, data_dir)))
+
+
 def run_stage_ordinal_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_ordinal_order(tables.deal_rows(spark, data_dir))
 
@@ -159,3 +171,10 @@ SELECT stage_name, stage_detail, stage_detail_number,
        CAST(row_number() OVER (ORDER BY stage_detail_number NULLS LAST, f) AS INT) AS position
 FROM o
 """
+
+STAGE_STATUS_FUNNEL_MATRIX_SQL = f"""
+WITH {VALID_ROWS_SQL},
+c AS (SELECT funnel AS stage_name, stage_detail, stage_status, count(*) AS deals FROM valid GROUP BY 1, 2, 3)
+SELECT stage_name, stage_detail, stage_status, deals, deals / sum(deals) OVER (PARTITION BY stage_name) AS funnel_share
+FROM c
+"""
