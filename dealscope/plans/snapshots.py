@@ -18,6 +18,7 @@ from dealscope.operators.latest import latest_with_ties
 from dealscope.plans.clients import COMMERCIAL_FUNNEL
 from dealscope.plans.prepare import VALID_ROWS_SQL, owned_deals
 from dealscope.plans.series import DASHBOARD_TODAY
+from dealscope.session import materialize
 from dealscope.sources import tables
 
 SNAPSHOT_CUTOFF = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -26,7 +27,7 @@ SNAPSHOT_CUTOFF = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 def latest_with_funnel_count(owned: DataFrame) -> DataFrame:
     """Each client's rows at their newest time (ties kept), each with the number of such
     rows in its funnel."""
-    newest = latest_with_ties(owned, ("id",), "date_created")
+    newest = materialize(latest_with_ties(owned, ("id",), "date_created"))
     counted = with_group_count(newest, ["stage_name"], "stage_count")
     return counted.select("export_pos", "stage_name", "date_created", "stage_count", "stage_number")
 
@@ -34,7 +35,7 @@ def latest_with_funnel_count(owned: DataFrame) -> DataFrame:
 def latest_with_stage_count(owned: DataFrame) -> DataFrame:
     """Each client's rows at their newest time (ties kept), each with the number of such
     rows sharing its stage label across funnels."""
-    newest = latest_with_ties(owned, ("id",), "date_created")
+    newest = materialize(latest_with_ties(owned, ("id",), "date_created"))
     counted = with_group_count(newest, ["stage_detail"], "stage_count")
     return counted.select("export_pos", "stage_name", "stage_detail", "date_created", "stage_count")
 

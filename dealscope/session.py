@@ -50,6 +50,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_b
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored
+    copy. Used where a plan would otherwise compute an expensive intermediate (such
+    as a shuffle by client) twice, once per consumer; it also cuts the lineage, so a
+    lost executor does not send the job back to the scan."""
+    return df.checkpoint(eager=True)
+
+
 def build_session(app_name: str = "dealscope", master: str | None = None) -> SparkSession:
     """A session configured for the reports: UTC time zone, adaptive execution with
     skew-join splitting, and no web UI."""
