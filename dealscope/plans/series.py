@@ -44,11 +44,14 @@ def clients_per_window_stage(deals: DataFrame, windows: DataFrame) -> DataFrame:
     return count_by(newest, ["window_no", "stage_detail"], "total")
 
 
-def stage_series(line: DataFrame, windows: DataFrame, funnel: str) -> DataFrame:
+def stage_series(line: DataFrame, windows: DataFrame, funnel: str | None) -> DataFrame:
     """Per complete window, one funnel's clients by the stage of their newest deal in the
     window; every catalog stage of the funnel appears, with 0 when empty. The catalog
-    ignores the dates."""
-    catalog = stage_catalog(line).filter(F.col("stage_name") == F.lit(funnel)).select("stage_detail")
+    ignores the dates. ``None`` (the 'Geral' choice) takes every funnel and stage."""
+    catalog = stage_catalog(line)
+    if funnel is not None and funnel != V.ALL_FUNNELS:
+        catalog = catalog.filter(F.col("stage_name") == F.lit(funnel))
+    catalog = catalog.select("stage_detail")
     counts = clients_per_window_stage(filter_funnel(line, funnel), windows)
     # Window numbers of the parameter table: a handful of values read on the driver.
     found = complete_windows(windows).select("window_no").distinct().limit(MAX_BROADCAST_ROWS + 1).collect()

@@ -73,3 +73,19 @@ def test_reports_have_no_python_evaluation(spark):
 def test_sql_helper_reads_all_tables():
     cols, rows = duck_query("SELECT count(*) FROM deal_rows", sf_dir("sf0.001"))
     assert rows[0][0] > 0
+
+
+def test_selection_views_equal_their_reports(spark):
+    from dealscope.plans import dashboard, series
+
+    data = sf_dir("odd")
+    rows, recodes, windows = tables.deal_rows(spark, data), tables.stage_recodes(spark, data), tables.date_windows(spark, data)
+    analysis = dashboard.prepare_dashboard(rows, __import__("tempfile").mkdtemp())
+    views = dashboard.selection_views(analysis, recodes, windows, "COMERCIAL")
+    got = {v: norm_rows([r[1:] for r in spark_rows(views.filter(views.view == v))]) for v in ("stage_series", "client_table", "bar_chart")}
+    assert got["stage_series"] == norm_rows(spark_rows(series.run_stage_series(spark, data)))
+    assert got["client_table"] == norm_rows([(None,) + r for r in spark_rows(clients.run_clients_by_stage(spark, data))])
+    assert got["bar_chart"] == norm_rows([(None,) + r for r in spark_rows(clients.run_stage_occupancy(spark, data))])
+    overall = dashboard.selection_views(analysis, recodes, windows, None)
+    funnels = {r.label for r in overall.filter(overall.view == "client_table").collect()}
+    assert funnels == {r.stage_name for r in clients.run_clients_by_funnel(spark, data).collect()}
