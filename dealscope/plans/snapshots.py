@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealscope.operators.filters import filter_created, filter_funnel, filter_recent
 from dealscope.operators.grouping import attach_group_aggregates, count_by, with_group_count
-from dealscope.operators.latest import latest_with_ties
+from dealscope.operators.latest import latest_per_client, latest_with_ties
 from dealscope.plans.clients import COMMERCIAL_FUNNEL
 from dealscope.plans.prepare import VALID_ROWS_SQL, owned_deals
 from dealscope.plans.series import DASHBOARD_TODAY
@@ -24,6 +24,24 @@ from dealscope.sources import tables
 SNAPSHOT_CUTOFF = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
+def latest_deal_per_client(owned: DataFrame) -> DataFrame:
+    """Exactly one row per client: the newest by UTC creation day, the first in export
+    order among deals of that day (the time of day does not break the tie)."""
+    newest = latest_per_client(owned, ("id",), "day", "export_pos")
+    return newest.select("id", "export_pos", "stage_detail", "stage_status", F.col("day").alias("date_created"))
+
+
+def latest_deals_with_ties(owned: DataFrame) -> DataFrame:
+    """Every row at its client's newest creation time (to the microsecond), ties kept."""
+    return latest_with_ties(owned, ("id",), "date_created").select("export_pos", "id", "date_created")
+
+
+def latest_deals_by_day_with_ties(owned: DataFrame) -> DataFrame:
+    """Every row on its client's newest UTC creation day, all deals of that day kept."""
+    newest = latest_with_ties(owned, ("id",), "day")
+    return newest.select("export_pos", "id", F.col("day").alias("date_created"))
+
+
 def latest_with_funnel_count(owned: DataFrame) -> DataFrame:
     """Each client's rows at their newest time (ties kept), each with the number of such
     rows in its funnel."""
@@ -105,6 +123,18 @@ def _owned(spark: SparkSession, data_dir: str) -> DataFrame:
     return owned_deals(tables.deal_rows(spark, data_dir))
 
 
+def run_latest_deal_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_deal_per_client(owned_deals(tables.deal_rows(spark, data_dir)))
+
+
+def run_latest_deals_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_deals_with_ties(owned_deals(tables.deal_rows(spark, data_dir)))
+
+
+def run_latest_deals_by_day_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_deals_by_day_with_ties(owned_deals(tables.deal_rows(spark, data_dir)))
+
+
 def run_latest_with_funnel_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_with_funnel_count(_owned(spark, data_dir))
 
@@ -207,3 +237,24 @@ recent AS (SELECT * FROM owned WHERE day >= DATE '2024-05-30'),
 newest AS (SELECT * FROM recent QUALIFY rank() OVER (PARTITION BY id ORDER BY day DESC) = 1)
 SELECT stage_detail, count(*) AS total_members FROM newest GROUP BY stage_detail
 """
+
+LATEST_DEAL_PER_CLIENT_SQL = f"""
+WITH {VALID_ROWS_SQL}
+SELECT id, export_pos, stage_detail, stage_status, day AS date_created
+FROM valid WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY day DESC, export_pos) = 1
+"""
+
+LATEST_DEALS_WITH_TIES_SQL = f"""
+WITH {VALID_ROWS_SQL}
+SELECT export_pos, id, date_created
+FROM valid WHERE id IS NOT NULL
+QUALIFY date_created = max(date_created) OVER (PARTITION BY id)
+"""
+
+LATEST_DEALS_BY_DAY_WITH_TIES_SQL = f"""
+WITH {VALID_ROWS_SQL}
+SELECT export_pos, id, day AS date_created
+FROM valid WHERE id IS NOT NULL
+QUALIFY day = max(day) OVER (PARTITION BY id)
+"""
