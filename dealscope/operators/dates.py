@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.session import checked_broadcast
+from dealscope.session import MAX_BROADCAST_ROWS
 
 
 def complete_windows(windows: DataFrame) -> DataFrame:
@@ -22,17 +22,29 @@ def complete_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def assign_date_windows(df: DataFrame, windows: DataFrame, day_col: str = "day") -> DataFrame:
+def assign_date_windows(
+    df: DataFrame, windows: DataFrame, day_col: str = "day", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """One row per deal and complete window whose inclusive bounds contain ``day_col``,
-    with ``window_no``. A reversed window contains nothing."""
+    with ``window_no``. A reversed window contains nothing.
+
+    Up to ``max_broadcast_rows`` windows, the window table is broadcast and every task
+    tests its deals against all windows. Beyond that, each window is expanded into the
+    days it covers and the deals are joined to those days on equality, a shuffle join
+    on the day that adaptive execution can split when one day is hot."""
     wins = complete_windows(windows)
     span = wins.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return df.limit(0).withColumn("window_no", F.lit(None).cast("int"))
     pruned = df.filter(F.col(day_col).between(F.lit(span["lo"]), F.lit(span["hi"])))
-    wb = checked_broadcast(wins, bound_by=windows)
-    joined = pruned.join(wb, F.col(day_col).between(F.col("start_date"), F.col("end_date")), "inner")
-    return joined.drop("start_date", "end_date")
+    if windows.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        joined = pruned.join(F.broadcast(wins), F.col(day_col).between(F.col("start_date"), F.col("end_date")), "inner")
+        return joined.drop("start_date", "end_date")
+    window_days = wins.filter(F.col("start_date") <= F.col("end_date")).select(
+        "window_no", F.explode(F.sequence("start_date", "end_date")).alias("_window_day")
+    )
+    joined = pruned.join(window_days, F.col(day_col) == F.col("_window_day"), "inner")
+    return joined.drop("_window_day")
 
 
 def fill_missing(catalog: DataFrame, counts: DataFrame, keys: list[str], column: str) -> DataFrame:

@@ -44,6 +44,26 @@ def clients_per_window_stage(deals: DataFrame, windows: DataFrame) -> DataFrame:
     return count_by(newest, ["window_no", "stage_detail"], "total")
 
 
+def window_stage_grid(catalog: DataFrame, windows: DataFrame, max_values: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every (window_no, stage_detail) pair of the complete windows and the catalog: the
+    rows a zero-filled series must show. Both inputs are parameter-sized; the smaller
+    side's values are read on the driver (after a bounded count) and exploded as literals
+    over the other side, so no cross join is planned."""
+    numbers = complete_windows(windows).select("window_no").distinct()
+    found = numbers.limit(max_values + 1).collect()
+    if len(found) <= max_values:
+        values = sorted(r["window_no"] for r in found)
+        if not values:
+            return catalog.select(F.lit(None).cast("int").alias("window_no"), "stage_detail").limit(0)
+        return catalog.select(F.explode(F.array(*[F.lit(n) for n in values])).alias("window_no"), "stage_detail")
+    labels = catalog.select("stage_detail").limit(max_values + 1).collect()
+    if len(labels) > max_values:
+        raise ValueError(f"both the date windows and the stage catalog exceed {max_values} values")
+    if not labels:
+        return numbers.select("window_no", F.lit(None).cast("string").alias("stage_detail")).limit(0)
+    return numbers.select("window_no", F.explode(F.array(*[F.lit(r["stage_detail"]) for r in labels])).alias("stage_detail"))
+
+
 def stage_series(line: DataFrame, windows: DataFrame, funnel: str | None) -> DataFrame:
     """Per complete window, one funnel's clients by the stage of their newest deal in the
     window; every catalog stage of the funnel appears, with 0 when empty. The catalog
@@ -53,15 +73,7 @@ def stage_series(line: DataFrame, windows: DataFrame, funnel: str | None) -> Dat
         catalog = catalog.filter(F.col("stage_name") == F.lit(funnel))
     catalog = catalog.select("stage_detail")
     counts = clients_per_window_stage(filter_funnel(line, funnel), windows)
-    # Window numbers of the parameter table: a handful of values read on the driver.
-    found = complete_windows(windows).select("window_no").distinct().limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(found) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"more than {MAX_BROADCAST_ROWS} date windows")
-    numbers = sorted(r["window_no"] for r in found)
-    if not numbers:
-        return counts.limit(0).withColumn("position", F.lit(None).cast("int"))
-    grid = catalog.withColumn("window_no", F.explode(F.array(*[F.lit(n) for n in numbers])))
-    filled = fill_missing(grid, counts, ["window_no", "stage_detail"], "total")
+    filled = fill_missing(window_stage_grid(catalog, windows), counts, ["window_no", "stage_detail"], "total")
     numbered = with_natural_position(filled, partition=["window_no"])
     return numbered.select("window_no", "stage_detail", "total", "position")
 

@@ -28,6 +28,7 @@ from dealscope import vocabulary as V
 from dealscope.functions.columns import clean_funnel, client_id, utc_day
 from dealscope.operators.filters import drop_incomplete, exclude_label_prefixes
 from dealscope.operators.recode import recode_map
+from dealscope.session import checked_broadcast
 from dealscope.sources import pages
 
 
@@ -60,7 +61,7 @@ def lead_rows(rows: DataFrame, recodes: DataFrame, stage: str = V.LEADS_STAGE) -
     """Open lead rows with their UTC creation day, labels recoded by map B and hidden
     funnels dropped. Works on a stream joined with the static recode table."""
     complete = drop_incomplete(rows).filter(F.col("stage_status") == F.lit(V.STATUS_OPEN))
-    pairs = F.broadcast(recode_map(recodes, "B").withColumnRenamed("from_label", "_from"))
+    pairs = checked_broadcast(recode_map(recodes, "B").withColumnRenamed("from_label", "_from"), bound_by=recodes)
     recoded = complete.join(pairs, F.col("stage_detail") == F.col("_from"), "left").withColumn(
         "stage_detail", F.coalesce(F.col("to_label"), F.col("stage_detail"))
     )

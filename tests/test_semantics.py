@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealscope import schemas
 from dealscope.functions.columns import clean_funnel, natural_stage_key, rounded_hours
+from dealscope.operators.dates import assign_date_windows
 from dealscope.operators.filters import exclude_label_prefixes, exclude_labels_containing, filter_recent
 from dealscope.operators.latest import latest_per_client, latest_with_ties
 from dealscope.plans import clients, outcomes, prepare, series, snapshots
@@ -234,3 +235,41 @@ def test_deal_without_stage_is_quarantined(spark):
     checked = pages.with_deal_checks(pages.page_deals(page))
     assert pages.normalised_page_deals(checked).count() == 0
     assert [r.reason for r in pages.quarantined_page_deals(checked).collect()] == ["no_stage"]
+
+
+def test_date_windows_give_the_same_rows_broadcast_or_expanded_by_day(spark):
+    deals = spark.createDataFrame(
+        [(1, date(2024, 1, 1)), (2, date(2024, 1, 5)), (3, date(2024, 1, 10)), (4, date(2024, 2, 1)), (5, None)],
+        "export_pos long, day date",
+    )
+    windows = spark.createDataFrame(
+        [
+            (1, date(2024, 1, 1), date(2024, 1, 5)),
+            (2, date(2024, 1, 5), date(2024, 1, 31)),
+            (3, date(2024, 1, 20), date(2024, 1, 10)),
+            (4, None, date(2024, 1, 31)),
+            (5, date(2024, 2, 1), date(2024, 2, 1)),
+        ],
+        "window_no int, start_date date, end_date date",
+    )
+    expected = [(1, 1), (2, 1), (2, 2), (3, 2), (4, 5)]
+    broadcast = assign_date_windows(deals, windows, "day")
+    expanded = assign_date_windows(deals, windows, "day", max_broadcast_rows=0)
+    for df in (broadcast, expanded):
+        assert sorted((r.export_pos, r.window_no) for r in df.collect()) == expected
+    assert "BroadcastNestedLoopJoin" not in expanded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_stage_grid_is_the_same_from_either_side(spark):
+    catalog = spark.createDataFrame([("1.1 LEADS",), ("1.2 B",), ("1.10 C",)], "stage_detail string")
+    windows = spark.createDataFrame(
+        [(n, date(2024, 1, n), date(2024, 1, 9)) for n in (1, 2, 3)]
+        + [(4, date(2024, 2, 1), date(2024, 1, 1)), (5, None, None)],
+        "window_no int, start_date date, end_date date",
+    )
+    expected = sorted((w, s) for w in (1, 2, 3, 4) for s in ("1.1 LEADS", "1.2 B", "1.10 C"))
+    for bound in (100, 3):  # window numbers exploded over the catalog, then labels over the windows
+        grid = series.window_stage_grid(catalog, windows, max_values=bound)
+        assert sorted((r.window_no, r.stage_detail) for r in grid.collect()) == expected
+    with pytest.raises(ValueError):
+        series.window_stage_grid(catalog, windows, max_values=2).collect()
