@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
-from dealscope.functions.columns import funnel_category, percent_label, rounded_hours, stage_ordinal
+from dealscope.functions.columns import funnel_category, percent_label, rounded_hours, stage_ordinal, utc_day
 from dealscope.operators.filters import exclude_labels_containing, filter_status
 from dealscope.operators.grouping import count_by, mean_strict, with_group_share
 from dealscope.operators.ordering import with_position
@@ -50,6 +50,23 @@ def mean_hours_to_win(rows: DataFrame) -> DataFrame:
     return won_deals(rows).groupBy("category").agg(mean_strict("hours_to_win").alias("mean_hours"))
 
 
+def won_deal_cycle_by_month(rows: DataFrame) -> DataFrame:
+    """Per funnel category and UTC creation month: won deals, those with a win time, and
+    the mean and exact median of their rounded hours to win.
+
+    The median is Spark's exact percentile, whose buffer holds one count per distinct
+    value of the group; hours to win are whole numbers, so the buffer stays small for
+    any number of deals and merges map-side."""
+    won = won_deals(rows).filter(F.col("date_created").isNotNull())
+    monthly = won.withColumn("created_month", F.trunc(utc_day("date_created"), "month"))
+    return monthly.groupBy("category", "created_month").agg(
+        F.count(F.lit(1)).alias("won_deals"),
+        F.count("hours_to_win").alias("timed_deals"),
+        F.avg("hours_to_win").alias("mean_hours"),
+        F.median("hours_to_win").alias("median_hours"),
+    )
+
+
 def loss_rate_by_funnel(rows: DataFrame, lost: str = V.STATUS_LOST) -> DataFrame:
     """Lost rows over all rows per raw funnel name, for funnels with a loss, with a
     percentage label such as ``12.5%``."""
@@ -103,6 +120,10 @@ def run_mean_hours_to_win(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_hours_to_win(tables.deal_rows(spark, data_dir))
 
 
+def run_won_deal_cycle_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return won_deal_cycle_by_month(tables.deal_rows(spark, data_dir))
+
+
 def run_loss_rate_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_rate_by_funnel(tables.deal_rows(spark, data_dir))
 
@@ -151,6 +172,19 @@ SELECT category, CASE WHEN count(hours_to_win) = count(*) THEN avg(hours_to_win)
 FROM h GROUP BY category
 """
 
+WON_DEAL_CYCLE_BY_MONTH_SQL = f"""
+WITH h AS (
+  SELECT {_CATEGORY_SQL} AS category,
+         date_trunc('month', CAST(timezone('UTC', date_created) AS DATE)) AS created_month,
+         CAST(round_even((epoch_us(date_won) - epoch_us(date_created)) / 3600000000.0, 0) AS BIGINT) AS hours_to_win
+  FROM deal_rows WHERE stage_status = 'Ganho' AND date_created IS NOT NULL
+)
+SELECT category, CAST(created_month AS DATE) AS created_month, count(*) AS won_deals,
+       count(hours_to_win) AS timed_deals, avg(hours_to_win) AS mean_hours,
+       CAST(median(hours_to_win) AS DOUBLE) AS median_hours
+FROM h GROUP BY 1, 2
+"""
+
 LOSS_RATE_BY_FUNNEL_SQL = """
 WITH g AS (SELECT stage_name, count(*) FILTER (WHERE stage_status = 'Perdido') AS lost, count(*) AS n
            FROM deal_rows GROUP BY stage_name)
