@@ -7,7 +7,7 @@ shares are a window over the small aggregate, never over deal rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
@@ -67,6 +67,28 @@ def won_deal_cycle_by_month(rows: DataFrame) -> DataFrame:
     )
 
 
+def cohort_outcomes_by_month(deals: DataFrame) -> DataFrame:
+    """Per clean funnel and UTC creation month: deals created, how many are still open,
+    won and lost, and the win rate among the closed ones (won over won plus lost; null
+    while none is closed). Rows with another status count only in ``deals``.
+
+    One aggregate with conditional counts, combined map-side, so the shuffle carries
+    one partial row per funnel and month from each task however the deals are spread."""
+    monthly = deals.select("stage_name", "stage_status", F.trunc("day", "month").alias("created_month"))
+
+    def status_count(status: str) -> Column:
+        return F.count(F.when(F.col("stage_status") == F.lit(status), F.lit(1)))
+
+    counts = monthly.groupBy("stage_name", "created_month").agg(
+        F.count(F.lit(1)).alias("deals"),
+        status_count(V.STATUS_OPEN).alias("open_deals"),
+        status_count(V.STATUS_WON).alias("won_deals"),
+        status_count(V.STATUS_LOST).alias("lost_deals"),
+    )
+    closed = F.col("won_deals") + F.col("lost_deals")
+    return counts.withColumn("win_rate", F.when(closed > 0, F.col("won_deals") / closed))
+
+
 def loss_rate_by_funnel(rows: DataFrame, lost: str = V.STATUS_LOST) -> DataFrame:
     """Lost rows over all rows per raw funnel name, for funnels with a loss, with a
     percentage label such as ``12.5%``."""
@@ -124,6 +146,10 @@ def run_won_deal_cycle_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     return won_deal_cycle_by_month(tables.deal_rows(spark, data_dir))
 
 
+def run_cohort_outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_outcomes_by_month(analysis_rows(tables.deal_rows(spark, data_dir)))
+
+
 def run_loss_rate_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_rate_by_funnel(tables.deal_rows(spark, data_dir))
 
@@ -185,6 +211,18 @@ SELECT category, CAST(created_month AS DATE) AS created_month, count(*) AS won_d
 FROM h GROUP BY 1, 2
 """
 
+COHORT_OUTCOMES_BY_MONTH_SQL = f"""
+WITH {VALID_ROWS_SQL},
+c AS (
+  SELECT funnel AS stage_name, CAST(date_trunc('month', day) AS DATE) AS created_month, count(*) AS deals,
+         count(*) FILTER (WHERE stage_status = 'Em andamento') AS open_deals,
+         count(*) FILTER (WHERE stage_status = 'Ganho') AS won_deals,
+         count(*) FILTER (WHERE stage_status = 'Perdido') AS lost_deals
+  FROM valid GROUP BY 1, 2
+)
+SELECT *, CASE WHEN won_deals + lost_deals > 0 THEN won_deals / (won_deals + lost_deals) END AS win_rate FROM c
+"""
+
 LOSS_RATE_BY_FUNNEL_SQL = """
 WITH g AS (SELECT stage_name, count(*) FILTER (WHERE stage_status = 'Perdido') AS lost, count(*) AS n
            FROM deal_rows GROUP BY stage_name)
