@@ -1,10 +1,11 @@
 """Date windows: assigning deals to every window that contains them.
 
 The dashboard's date filters are a small parameter table. Instead of one pass over
-the deals per window, a single range join puts each deal in every window whose
-inclusive bounds contain its creation date; the window table is broadcast after a
-size check, and the overall span of the windows is applied first as a plain filter
-so the scan can skip data outside every window.
+the deals per window, a single join puts each deal in every window whose inclusive
+bounds contain its creation date: a broadcast range join for a few windows, an
+equi-join on the day for many. What is broadcast is counted first, and the overall
+span of the windows is applied as a plain filter so the scan can skip data outside
+every window.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 
 from dealscope.session import MAX_BROADCAST_ROWS
 
+# Most windows a broadcast nested-loop join tests every deal against; beyond it the
+# deals are joined to the windows' days on equality instead.
+MAX_LOOP_WINDOWS = 64
+
 
 def complete_windows(windows: DataFrame) -> DataFrame:
     """Windows with both bounds; a window missing one is skipped but keeps its number."""
@@ -23,26 +28,39 @@ def complete_windows(windows: DataFrame) -> DataFrame:
 
 
 def assign_date_windows(
-    df: DataFrame, windows: DataFrame, day_col: str = "day", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    df: DataFrame,
+    windows: DataFrame,
+    day_col: str = "day",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_loop_windows: int = MAX_LOOP_WINDOWS,
 ) -> DataFrame:
     """One row per deal and complete window whose inclusive bounds contain ``day_col``,
     with ``window_no``. A reversed window contains nothing.
 
-    Up to ``max_broadcast_rows`` windows, the window table is broadcast and every task
+    Up to ``max_loop_windows`` windows, the window table is broadcast and every task
     tests its deals against all windows. Beyond that, each window is expanded into the
-    days it covers and the deals are joined to those days on equality, a shuffle join
-    on the day that adaptive execution can split when one day is hot."""
+    days it covers and the deals are joined to those days on equality: one hash lookup
+    per deal. The day table is broadcast when its counted size is at most
+    ``max_broadcast_rows``; otherwise the join shuffles on the day, and adaptive
+    execution can split a hot day."""
     wins = complete_windows(windows)
-    span = wins.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    stats = wins.agg(
+        F.min("start_date").alias("lo"),
+        F.max("end_date").alias("hi"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum(F.when(F.col("start_date") <= F.col("end_date"), F.datediff("end_date", "start_date") + 1)).alias("days"),
+    ).first()
+    if stats is None or stats["windows"] == 0:
         return df.limit(0).withColumn("window_no", F.lit(None).cast("int"))
-    pruned = df.filter(F.col(day_col).between(F.lit(span["lo"]), F.lit(span["hi"])))
-    if windows.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    pruned = df.filter(F.col(day_col).between(F.lit(stats["lo"]), F.lit(stats["hi"])))
+    if stats["windows"] <= min(max_loop_windows, max_broadcast_rows):
         joined = pruned.join(F.broadcast(wins), F.col(day_col).between(F.col("start_date"), F.col("end_date")), "inner")
         return joined.drop("start_date", "end_date")
     window_days = wins.filter(F.col("start_date") <= F.col("end_date")).select(
         "window_no", F.explode(F.sequence("start_date", "end_date")).alias("_window_day")
     )
+    if (stats["days"] or 0) <= max_broadcast_rows:
+        window_days = F.broadcast(window_days)
     joined = pruned.join(window_days, F.col(day_col) == F.col("_window_day"), "inner")
     return joined.drop("_window_day")
 

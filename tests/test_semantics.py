@@ -3,7 +3,7 @@ merging, filter order, recoding, substring rules, rounding, null handling, dates
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -260,6 +260,32 @@ def test_date_windows_give_the_same_rows_broadcast_or_expanded_by_day(spark):
     assert "BroadcastNestedLoopJoin" not in expanded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_date_windows_give_the_same_rows_by_loop_broadcast_days_or_shuffled_days(spark):
+    deals = spark.createDataFrame(
+        [(n, date(2024, 1, 1) + timedelta(days=n % 40)) for n in range(200)] + [(999, None)],
+        "export_pos long, day date",
+    )
+    windows = spark.createDataFrame(
+        [(w, date(2024, 1, 1) + timedelta(days=w), date(2024, 1, 1) + timedelta(days=w + w % 7)) for w in range(30)]
+        + [(30, date(2024, 2, 1), date(2024, 1, 1)), (31, None, date(2024, 1, 9)), (32, date(2024, 1, 3), None)],
+        "window_no int, start_date date, end_date date",
+    )
+    expected = sorted(
+        (n, w)
+        for n in range(200)
+        for w in range(30)
+        if w <= n % 40 <= w + w % 7
+    )
+    looped = assign_date_windows(deals, windows, "day")
+    broadcast_days = assign_date_windows(deals, windows, "day", max_loop_windows=4)
+    shuffled_days = assign_date_windows(deals, windows, "day", max_loop_windows=4, max_broadcast_rows=10)
+    for df in (looped, broadcast_days, shuffled_days):
+        assert sorted((r.export_pos, r.window_no) for r in df.collect()) == expected
+    assert "BroadcastNestedLoopJoin" in looped._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in broadcast_days._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in shuffled_days._jdf.queryExecution().executedPlan().toString()
+
+
 def test_window_stage_grid_is_the_same_from_either_side(spark):
     catalog = spark.createDataFrame([("1.1 LEADS",), ("1.2 B",), ("1.10 C",)], "stage_detail string")
     windows = spark.createDataFrame(
