@@ -89,6 +89,29 @@ def cohort_outcomes_by_month(deals: DataFrame) -> DataFrame:
     return counts.withColumn("win_rate", F.when(closed > 0, F.col("won_deals") / closed))
 
 
+def open_deal_age_by_stage(deals: DataFrame) -> DataFrame:
+    """Per clean funnel and stage label, the open deals and how many days they have
+    waited since creation: mean, exact median and maximum, measured up to the newest
+    creation day of the whole export (the day the export was taken, as far as the data
+    tells).
+
+    The newest day is one scalar from a global aggregate; the ages then need one
+    aggregate keyed by funnel and stage, combined map-side. The median's buffer holds
+    one count per distinct age, which is bounded by the days the export spans."""
+    newest = deals.agg(F.max("day").alias("newest")).first()["newest"]
+    open_rows = filter_status(deals, V.STATUS_OPEN)
+    if newest is None:
+        aged = open_rows.select("stage_name", "stage_detail", F.lit(None).cast("int").alias("age_days"))
+    else:
+        aged = open_rows.select("stage_name", "stage_detail", F.datediff(F.lit(newest), "day").alias("age_days"))
+    return aged.groupBy("stage_name", "stage_detail").agg(
+        F.count(F.lit(1)).alias("open_deals"),
+        F.avg("age_days").alias("mean_age_days"),
+        F.median("age_days").alias("median_age_days"),
+        F.max("age_days").alias("max_age_days"),
+    )
+
+
 def loss_rate_by_funnel(rows: DataFrame, lost: str = V.STATUS_LOST) -> DataFrame:
     """Lost rows over all rows per raw funnel name, for funnels with a loss, with a
     percentage label such as ``12.5%``."""
@@ -150,6 +173,10 @@ def run_cohort_outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return cohort_outcomes_by_month(analysis_rows(tables.deal_rows(spark, data_dir)))
 
 
+def run_open_deal_age_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deal_age_by_stage(analysis_rows(tables.deal_rows(spark, data_dir)))
+
+
 def run_loss_rate_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_rate_by_funnel(tables.deal_rows(spark, data_dir))
 
@@ -223,6 +250,18 @@ c AS (
 SELECT *, CASE WHEN won_deals + lost_deals > 0 THEN won_deals / (won_deals + lost_deals) END AS win_rate FROM c
 """
 
+OPEN_DEAL_AGE_BY_STAGE_SQL = f"""
+WITH {VALID_ROWS_SQL},
+a AS (
+  SELECT funnel AS stage_name, stage_detail,
+         date_diff('day', day, (SELECT max(day) FROM valid)) AS age_days
+  FROM valid WHERE stage_status = 'Em andamento'
+)
+SELECT stage_name, stage_detail, count(*) AS open_deals, avg(age_days) AS mean_age_days,
+       CAST(median(age_days) AS DOUBLE) AS median_age_days, CAST(max(age_days) AS INTEGER) AS max_age_days
+FROM a GROUP BY 1, 2
+"""
+
 LOSS_RATE_BY_FUNNEL_SQL = """
 WITH g AS (SELECT stage_name, count(*) FILTER (WHERE stage_status = 'Perdido') AS lost, count(*) AS n
            FROM deal_rows GROUP BY stage_name)

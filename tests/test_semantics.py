@@ -299,3 +299,46 @@ def test_window_stage_grid_is_the_same_from_either_side(spark):
         assert sorted((r.window_no, r.stage_detail) for r in grid.collect()) == expected
     with pytest.raises(ValueError):
         series.window_stage_grid(catalog, windows, max_values=2).collect()
+
+
+def test_open_deal_age_counts_days_up_to_the_newest_creation_day(spark):
+    schema = "stage_name string, stage_detail string, stage_status string, day date"
+    deals = spark.createDataFrame(
+        [
+            ("COMERCIAL", "1.1 LEADS", "Em andamento", date(2024, 1, 1)),
+            ("COMERCIAL", "1.1 LEADS", "Em andamento", date(2024, 1, 4)),
+            ("COMERCIAL", "1.1 LEADS", "Em andamento", date(2024, 1, 4)),
+            ("COMERCIAL", "1.2 B", "Em andamento", date(2024, 1, 10)),
+            ("COMERCIAL", "1.2 B", "Ganho", date(2024, 1, 1)),
+            ("POS", "1.1 LEADS", "Perdido", date(2024, 1, 20)),
+        ],
+        schema,
+    )
+    got = {(r.stage_name, r.stage_detail): r for r in outcomes.open_deal_age_by_stage(deals).collect()}
+    assert set(got) == {("COMERCIAL", "1.1 LEADS"), ("COMERCIAL", "1.2 B")}
+    leads = got[("COMERCIAL", "1.1 LEADS")]
+    assert (leads.open_deals, leads.mean_age_days, leads.median_age_days, leads.max_age_days) == (3, 17.0, 16.0, 19)
+    stage_b = got[("COMERCIAL", "1.2 B")]
+    assert (stage_b.open_deals, stage_b.median_age_days, stage_b.max_age_days) == (1, 10.0, 10)
+    assert outcomes.open_deal_age_by_stage(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_cohort_outcomes_leave_the_win_rate_null_until_a_deal_closes(spark):
+    deals = spark.createDataFrame(
+        [
+            ("COMERCIAL", "Em andamento", date(2024, 1, 3)),
+            ("COMERCIAL", "Ganho", date(2024, 1, 9)),
+            ("COMERCIAL", "Perdido", date(2024, 1, 31)),
+            ("COMERCIAL", "Perdido", date(2024, 1, 15)),
+            ("COMERCIAL", "Arquivado", date(2024, 2, 1)),
+            ("POS", "Em andamento", date(2024, 2, 29)),
+        ],
+        "stage_name string, stage_status string, day date",
+    )
+    got = {(r.stage_name, r.created_month): r for r in outcomes.cohort_outcomes_by_month(deals).collect()}
+    jan = got[("COMERCIAL", date(2024, 1, 1))]
+    assert (jan.deals, jan.open_deals, jan.won_deals, jan.lost_deals) == (4, 1, 1, 2)
+    assert jan.win_rate == pytest.approx(1 / 3)
+    feb = got[("COMERCIAL", date(2024, 2, 1))]
+    assert (feb.deals, feb.open_deals, feb.won_deals, feb.lost_deals, feb.win_rate) == (1, 0, 0, 0, None)
+    assert got[("POS", date(2024, 2, 1))].win_rate is None
