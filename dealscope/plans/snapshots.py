@@ -45,7 +45,8 @@ def latest_deals_by_day_with_ties(owned: DataFrame) -> DataFrame:
 def latest_with_funnel_count(owned: DataFrame) -> DataFrame:
     """Each client's rows at their newest time (ties kept), each with the number of such
     rows in its funnel."""
-    newest = materialize(latest_with_ties(owned, ("id",), "date_created"))
+    slim = owned.select("id", "date_created", "export_pos", "stage_name", "stage_number")
+    newest = materialize(latest_with_ties(slim, ("id",), "date_created"))
     counted = with_group_count(newest, ["stage_name"], "stage_count")
     return counted.select("export_pos", "stage_name", "date_created", "stage_count", "stage_number")
 
@@ -53,7 +54,8 @@ def latest_with_funnel_count(owned: DataFrame) -> DataFrame:
 def latest_with_stage_count(owned: DataFrame) -> DataFrame:
     """Each client's rows at their newest time (ties kept), each with the number of such
     rows sharing its stage label across funnels."""
-    newest = materialize(latest_with_ties(owned, ("id",), "date_created"))
+    slim = owned.select("id", "date_created", "export_pos", "stage_name", "stage_detail")
+    newest = materialize(latest_with_ties(slim, ("id",), "date_created"))
     counted = with_group_count(newest, ["stage_detail"], "stage_count")
     return counted.select("export_pos", "stage_name", "stage_detail", "date_created", "stage_count")
 
