@@ -75,12 +75,12 @@ def test_sql_helper_reads_all_tables():
     assert rows[0][0] > 0
 
 
-def test_selection_views_equal_their_reports(spark):
+def test_selection_views_equal_their_reports(spark, tmp_path):
     from dealscope.plans import dashboard, series
 
     data = sf_dir("odd")
     rows, recodes, windows = tables.deal_rows(spark, data), tables.stage_recodes(spark, data), tables.date_windows(spark, data)
-    analysis = dashboard.prepare_dashboard(rows, __import__("tempfile").mkdtemp())
+    analysis = dashboard.prepare_dashboard(rows, str(tmp_path))
     views = dashboard.selection_views(analysis, recodes, windows, "COMERCIAL")
     got = {v: norm_rows([r[1:] for r in spark_rows(views.filter(views.view == v))]) for v in ("stage_series", "client_table", "bar_chart")}
     assert got["stage_series"] == norm_rows(spark_rows(series.run_stage_series(spark, data)))
