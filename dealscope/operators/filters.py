@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
-from dealscope.functions.columns import clean_funnel, contains_any, starts_with_any
+from dealscope.functions.columns import contains_any, starts_with_any
 
 REQUIRED_DEAL_COLUMNS = ("stage_detail", "stage_name", "stage_status", "date_created")
 
@@ -104,6 +104,3 @@ def exclude_label_prefixes(
     """Drop rows whose label starts with any prefix; null labels are kept."""
     return df.filter(~starts_with_any(column, prefixes))
 
-
-def with_clean_funnel(df: DataFrame, source: str = "stage_name", target: str = "stage_name") -> DataFrame:
-    return df.withColumn(target, clean_funnel(source))

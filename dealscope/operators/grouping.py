@@ -33,11 +33,6 @@ def mean_strict(column: str | Column) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def column_bounds(df: DataFrame, column: str) -> DataFrame:
-    """One row with the minimum and maximum of a column."""
-    return df.agg(F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}"))
-
-
 def first_appearance(df: DataFrame, column: str, order_col: str = "export_pos") -> DataFrame:
     """Distinct non-null values with the smallest ``order_col`` at which each occurs."""
     return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.min(order_col).alias("first_pos"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
 from dealscope.functions.columns import contains_any
-from dealscope.operators.filters import filter_funnel, filter_segment
+from dealscope.operators.filters import drop_ownerless, filter_funnel, filter_segment
 from dealscope.operators.grouping import first_appearance, value_counts
 from dealscope.operators.latest import latest_per_client
 from dealscope.operators.ordering import with_natural_position, with_position
@@ -76,7 +76,7 @@ def clients_in_multiple_funnels(open_rows: DataFrame) -> DataFrame:
 
     Distinct (client, funnel) pairs are found first, which combines map-side, so a
     client with very many deals still reduces to a few pairs before the count."""
-    pairs = open_rows.filter(F.col("id").isNotNull()).select("id", "stage_name").distinct()
+    pairs = drop_ownerless(open_rows).select("id", "stage_name").distinct()
     per_client = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("funnels"))
     return per_client.groupBy("funnels").agg(F.count(F.lit(1)).alias("clients"))
 
@@ -84,7 +84,7 @@ def clients_in_multiple_funnels(open_rows: DataFrame) -> DataFrame:
 def top_clients_by_open_deals(open_rows: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` clients with the most open deals (ties by smaller id), ranked from 1,
     with the funnel of each one's newest open deal."""
-    owned_open = open_rows.filter(F.col("id").isNotNull())
+    owned_open = drop_ownerless(open_rows)
     newest = F.min_by(F.col("stage_name"), F.struct(-F.unix_date("day"), F.col("export_pos")))
     per_client = owned_open.groupBy("id").agg(
         F.count(F.lit(1)).alias("open_deals"), newest.alias("newest_funnel")

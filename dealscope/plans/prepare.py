@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
 from dealscope.functions.columns import clean_funnel, client_id, client_type, utc_day
-from dealscope.operators.filters import drop_incomplete, exclude_label_prefixes, filter_status
+from dealscope.operators.filters import drop_incomplete, drop_ownerless, exclude_label_prefixes, filter_status
 from dealscope.operators.recode import recode_stages
 from dealscope.sources import tables
 
@@ -76,7 +76,7 @@ def line_deals(rows: DataFrame, recodes: DataFrame, map_name: str = "B") -> Data
 
 def owned_deals(rows: DataFrame) -> DataFrame:
     """Complete rows with a client, clean funnel names and full timestamps, all statuses."""
-    return analysis_rows(rows).filter(F.col("id").isNotNull())
+    return drop_ownerless(analysis_rows(rows))
 
 
 def owned_deals_table(rows: DataFrame) -> DataFrame:
