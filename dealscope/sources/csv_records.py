@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
-from dealscope.functions.text import csv_fields, is_strict_int, strict_int
+from dealscope.functions.text import csv_fields, csv_fields_of_tokens, csv_tokens, is_strict_int, strict_int
 
 # Header of a normalised export: an unnamed index, then the normalised columns.
 NORMALISED_HEADER = ("",) + V.NORMALISED_COLUMNS
@@ -42,14 +42,17 @@ def bad_header_files(records: DataFrame) -> DataFrame:
 
 def checked_records(records: DataFrame) -> DataFrame:
     """Data records with their parsed fields and ``reason`` (null when the record is a deal)."""
-    data = records.filter(F.col("record_no") > 0).select("export_file", "record_no", csv_fields("record").alias("f"))
+    tokenized = records.filter(F.col("record_no") > 0).select(
+        "export_file", "record_no", "record", csv_tokens("record").alias("_tokens")
+    )
+    data = tokenized.select("export_file", "record_no", csv_fields_of_tokens(F.col("_tokens"), "record").alias("f"))
     bad_files = bad_header_files(records).withColumn("_bad_header", F.lit(True))
     data = data.join(bad_files, "export_file", "left")
     f = F.col("f")
     field = [F.get(f, F.lit(i)) for i in range(FIELD_COUNT)]
     (index, stage_detail, stage_name, stage_number, stage_status, title, date_created,
      date_lost, date_won, description, loss_reason, client, client_type) = field
-    ok_count = F.size(f) == F.lit(FIELD_COUNT)
+    ok_count = F.coalesce(F.size(f) == F.lit(FIELD_COUNT), F.lit(False))
     ok_numbers = is_strict_int(index) & F.coalesce(strict_int(stage_number).between(-(2**31), 2**31 - 1), F.lit(False))
     ok_id = client.isNull() | is_strict_int(client, allow_point_zero=True)
     ok_dates = (

@@ -7,6 +7,7 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 import re
 import tempfile
 
@@ -14,6 +15,7 @@ import duckdb
 import pytest
 
 from conftest import duck_query, sf_dir
+from dealscope.functions.text import csv_fields
 from dealscope.plans import estimates, jobs
 from dealscope.sources import csv_records
 
@@ -161,3 +163,20 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
             hi = sum(1 for x in values if x <= v)
             target = frac * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (cat, name)
+
+
+def test_csv_fields_match_the_csv_module_on_random_texts(spark):
+    # Made-up texts: random runs of letters, spaces, commas, quotes and line breaks,
+    # including unclosed quotes, text after a closing quote and several records in one.
+    rng = random.Random(7)
+    pieces = ["a", "b", ",", '"', " ", "\n", "\r", '""']
+    texts = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(3000)})
+
+    def expected(text):
+        parsed = list(csv.reader(io.StringIO(text, newline="")))
+        return [v if v != "" else None for v in parsed[0]] if len(parsed) == 1 else None
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: r.f for r in df.select("i", csv_fields("text").alias("f")).collect()}
+    wrong = [(t, expected(t), got[i]) for i, t in enumerate(texts) if expected(t) != got[i]]
+    assert not wrong, wrong[:5]
