@@ -13,6 +13,7 @@ reported when the first explains it much better than the second.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ ORDINARY_DOCS = 2_000
 RANDOM_STRINGS = 3_000
 # Log-likelihood ratio, in nats per character, from which a token counts as random.
 MIN_RATIO = 1.0
+BACKOFF = 5.0
 _FIRST, _SYMBOLS = ord("+"), ord("z") - ord("+") + 1
 
 
@@ -82,10 +84,16 @@ def fit_ratios(docs: DataFrame, ordinary_docs: int = ORDINARY_DOCS, n_random: in
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))).alias("token"))
     counts = transition_counts(words, "ordinary").join(transition_counts(random_strings(docs.sparkSession, n_random), "random"), ["a", "b"], "full")
     seen = {(r.a - _FIRST, r.b - _FIRST): (r.random or 0, r.ordinary or 0) for r in counts.collect()}
-    totals = [[sum(n[side] for (a, _), n in seen.items() if a == first) for first in range(_SYMBOLS)] for side in (0, 1)]
+    after, alone = [Counter(), Counter()], [Counter(), Counter()]
+    for (a, b), counted in seen.items():
+        for side, n in enumerate(counted):
+            after[side][a] += n
+            alone[side][b] += n
 
     def log_p(side: int, a: int, b: int) -> float:
-        return math.log((seen.get((a, b), (0, 0))[side] + 0.5) / (totals[side][a] + 0.5 * _SYMBOLS))
+        # Where a pair is rare, the second character's own frequency stands in.
+        own = (alone[side][b] + 0.5) / (sum(alone[side].values()) + 0.5 * _SYMBOLS)
+        return math.log((seen.get((a, b), (0, 0))[side] + BACKOFF * own) / (after[side][a] + BACKOFF))
 
     return [log_p(0, a, b) - log_p(1, a, b) for a in range(_SYMBOLS) for b in range(_SYMBOLS)]
 
