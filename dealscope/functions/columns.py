@@ -17,6 +17,12 @@ MICROS_PER_HOUR = 3_600_000_000
 # Leading funnel number and the Unicode white space after it; (?U) lets \s match a no-break space.
 FUNNEL_PREFIX_PATTERN = r"(?U)^[0-9]+\s*"
 
+# A plain decimal number; letters such as an exponent or a type suffix do not belong to it.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+
+# Stands for stage numbers too long for a decimal, so that they sort last.
+_LARGEST_PART = "9" * 38
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -78,9 +84,9 @@ def stage_ordinal(
     """Stage ordinal of the batch report: a fixed value for the special funnel, otherwise
     the label's first three characters read as a decimal number (``1.10`` reads as 1.1)."""
     in_special = F.coalesce(col(stage_name).contains(special_funnel), F.lit(False))
-    return F.when(in_special, F.lit(float(special_ordinal))).otherwise(
-        F.substring(col(stage_detail), 1, 3).try_cast("double")
-    )
+    start = F.trim(F.substring(col(stage_detail), 1, 3))
+    number = F.when(start.rlike(DECIMAL_PATTERN), start.try_cast("double"))
+    return F.when(in_special, F.lit(float(special_ordinal))).otherwise(number)
 
 
 def natural_stage_key(stage_detail: str | Column = "stage_detail") -> Column:
@@ -94,7 +100,9 @@ def natural_stage_key(stage_detail: str | Column = "stage_detail") -> Column:
     parts = F.split(head, r"\.", -1)
     return F.transform(
         parts,
-        lambda p: F.when(p.rlike("^[0-9]+$"), p.cast("decimal(38,0)")).otherwise(F.lit(0).cast("decimal(38,0)")),
+        lambda p: F.when(
+            p.rlike("^[0-9]+$"), F.coalesce(p.try_cast("decimal(38,0)"), F.lit(_LARGEST_PART).cast("decimal(38,0)"))
+        ).otherwise(F.lit(0).cast("decimal(38,0)")),
     )
 
 
@@ -116,6 +124,13 @@ def starts_with_any(c: str | Column, prefixes: tuple[str, ...] | list[str]) -> C
     return cond
 
 
-def percent_label(fraction: str | Column, decimals: int = 1) -> Column:
-    """Fraction written as a percentage with fixed decimals, rounding halves to even: '12.5%'."""
-    return F.format_string(f"%.{decimals}f%%", F.bround(col(fraction) * F.lit(100.0), decimals))
+def percent_label(part: str | Column, whole: str | Column) -> Column:
+    """A share of two counts as a percentage with one decimal, halves to even: '12.5%'.
+
+    Rounding is done on whole numbers, so no binary fraction can tip a half over."""
+    part, whole = col(part).cast("long"), col(whole).cast("long")
+    rest = (part * 1000) % whole
+    tenths = ((part * 1000 - rest) / whole).cast("long")
+    up = (rest * 2 > whole) | ((rest * 2 == whole) & (tenths % 2 == 1))
+    tenths = tenths + F.when(up, 1).otherwise(0)
+    return F.format_string("%d.%d%%", F.floor(tenths / 10).cast("long"), tenths % 10)

@@ -1,4 +1,4 @@
-"""Text parsing expressions: ISO-8601 instants, CSV records and strict numbers.
+"""Text parsing expressions: ISO-8601 instants and strict numbers.
 
 All of them are regular expressions and casts evaluated in the JVM, so parsing a
 whole export stays a projection with no Python in the loop.
@@ -11,100 +11,36 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.columns import col
 
-# An ISO-8601 time that ends with a zone: Z, +HH:MM, -HH:MM or +HHMM.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-
-# One raw CSV field with the character that ends it, in a record followed by one extra
-# comma: a quoted field (doubled quotes inside, commas and line breaks allowed) with any
-# text after its closing quote up to the next comma or line break; an unclosed quoted
-# field, which runs to the end of the text; or an unquoted run. Possessive quantifiers
-# keep long texts from exhausting the regex engine's stack.
-_CSV_TOKEN = r'(?s)"(?:[^"]++|"")*+"[^,\r\n]*+[,\r\n]|"(?:[^"]++|"")*+\z|[^,\r\n]*+[,\r\n]'
-# The closed quoted part at the start of a field, quotes included.
-_QUOTED_PREFIX = r'(?s)^("(?:[^"]++|"")*+")'
+# ISO-8601 dates and times: the basic form, the parts that may be left out, and the whole.
+_BASIC_FORM = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:T([0-9]{2})([0-9]{2})([0-9]{2}))?"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MINUTES_ONLY = r"^([^T ]+[T ][0-9]{2}:[0-9]{2})(?=[Z+-]|\z)"
+_SHORT_ZONE = r"([T ][0-9:.]+[+-][0-9]{2})\z"
+_NO_ZONE = r"[T ][0-9:.]+\z"
+_FULL_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def iso_instant(text: str | Column) -> Column:
-    """Instant of an ISO-8601 text; a text without a zone is read as UTC. Null when the
-    text does not parse."""
+    """Instant of an ISO-8601 text, in the extended or the basic form. A date alone is its
+    midnight, a text without a zone is read as UTC, and a text without a date is null, as
+    is anything else that does not parse."""
     t = col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    basic = F.regexp_replace(F.regexp_replace(t, _BASIC_FORM, "$1-$2-$3T$4:$5:$6"), r"T::\z", "")
+    t = F.when(t.rlike(_BASIC_FORM), basic).otherwise(t)
+    t = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z"))).otherwise(t)
+    t = F.regexp_replace(F.regexp_replace(t, _MINUTES_ONLY, "$1:00"), _SHORT_ZONE, "$1:00")
+    t = F.when(t.rlike(_NO_ZONE), F.concat(t, F.lit("Z"))).otherwise(t)
+    return F.when(t.rlike(_FULL_FORM), t.try_cast("timestamp"))
 
 
 def strict_int(text: str | Column, allow_point_zero: bool = False) -> Column:
     """Integer of a text made only of an optional sign and ASCII digits (optionally
     followed by ``.0``); null for anything else, including empty text."""
     t = col(text)
-    pattern = r"^[+-]?[0-9]+(\.0)?$" if allow_point_zero else r"^[+-]?[0-9]+$"
+    pattern = r"^[+-]?[0-9]+(\.0)?\z" if allow_point_zero else r"^[+-]?[0-9]+\z"
     digits = F.regexp_replace(t, r"\.0$", "") if allow_point_zero else t
     return F.when(t.rlike(pattern), digits.try_cast("long"))
 
 
 def is_strict_int(text: str | Column, allow_point_zero: bool = False) -> Column:
     return strict_int(text, allow_point_zero).isNotNull()
-
-
-def csv_tokens(record: str | Column) -> Column:
-    """Raw tokens of one CSV text, each a field with the character that ends it (comma or
-    line break). The tokens cover the text plus one appended comma, in order."""
-    return F.regexp_extract_all(F.concat(col(record), F.lit(",")), F.lit(_CSV_TOKEN), 0)
-
-
-def _token_parts(token: Column) -> Column:
-    """A token without its ending character (``raw``) and, for a field that opens with a
-    quote, its closed quoted part (``quoted``; empty when the quote is never closed)."""
-    raw = token.substr(F.lit(1), F.length(token) - 1)
-    quoted = F.when(raw.startswith('"'), F.regexp_extract(raw, _QUOTED_PREFIX, 1))
-    return F.struct(raw.alias("raw"), quoted.alias("quoted"))
-
-
-def _field_value(parts: Column) -> Column:
-    """Value of a field from ``_token_parts``: quotes removed (doubled quotes become one)
-    with any text after the closing quote kept as written; an unclosed quote runs to
-    the end. Empty values are null."""
-    raw, quoted = parts["raw"], parts["quoted"]
-    n = F.length(quoted)
-    inner = F.when(n > 0, quoted.substr(F.lit(2), n - 2)).otherwise(raw.substr(F.lit(2), F.length(raw)))
-    after = F.when(n > 0, raw.substr(n + 1, F.length(raw))).otherwise(F.lit(""))
-    value = F.when(quoted.isNull(), raw).otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after))
-    return F.nullif(value, F.lit(""))
-
-
-def csv_values(tokens: Column) -> Column:
-    """Field values of ``csv_tokens`` (see ``_field_value``); the quoted part of each token
-    is found once, in a first pass."""
-    return F.transform(F.transform(tokens, _token_parts), _field_value)
-
-
-def csv_fields_of_tokens(tokens: Column, record: str | Column) -> Column:
-    """Values of one CSV record's fields from its ``csv_tokens`` (see ``csv_values``), or
-    null when the text holds more than one record. A line break outside quotes ends the
-    record; after it only the line feed of a carriage return and line feed pair may
-    follow. A text that is only a line break is a record without fields; an empty text
-    holds no record (null).
-
-    ``tokens`` is used several times, so callers pass a column computed in an earlier
-    projection, which Spark then evaluates once per record."""
-    text = col(record)
-    has_break = F.coalesce(F.instr(text, "\n") > 0, F.lit(False)) | F.coalesce(F.instr(text, "\r") > 0, F.lit(False))
-    stop = F.when(
-        has_break, F.array_position(F.transform(tokens, lambda t: t.endswith("\n") | t.endswith("\r")), True).cast("int")
-    ).otherwise(F.lit(0))
-    last = F.get(tokens, F.greatest(stop - 1, F.lit(0)))
-    rest = F.array_join(F.slice(tokens, F.greatest(stop, F.lit(1)) + 1, F.greatest(F.size(tokens), F.lit(1))), "")
-    single = F.when(stop == 0, F.lit(True)).otherwise(
-        (rest == F.lit(",")) | ((rest == F.lit("\n,")) & last.endswith("\r"))
-    )
-    values = csv_values(tokens)
-    fields = (
-        F.when(stop == 0, values)
-        .when((stop == 1) & (F.length(last) == 1), F.array().cast("array<string>"))
-        .otherwise(F.slice(values, F.lit(1), F.greatest(stop, F.lit(1))))
-    )
-    return F.when(single & (F.length(text) > 0), fields)
-
-
-def csv_fields(record: str | Column) -> Column:
-    """Values of one CSV record's fields; see ``csv_fields_of_tokens``."""
-    return csv_fields_of_tokens(csv_tokens(record), record)

@@ -10,6 +10,8 @@ every window.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,17 @@ from dealscope.session import MAX_BROADCAST_ROWS
 MAX_LOOP_WINDOWS = 64
 
 
+def created_between(df: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Bounds on the stored creation time that keep every row of the UTC days from ``first``
+    to ``last``. A filter on a computed day cannot be pushed into a scan; this one can."""
+    if dict(df.dtypes).get("date_created") != "timestamp":
+        return df
+    midnight = lambda day: F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
+    if first is not None:
+        df = df.filter(F.col("date_created") >= midnight(first))
+    return df if last is None or last == date.max else df.filter(F.col("date_created") < midnight(last + timedelta(days=1)))
+
+
 def complete_windows(windows: DataFrame) -> DataFrame:
     """Windows with both bounds; a window missing one is skipped but keeps its number."""
     return windows.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
@@ -52,7 +65,7 @@ def assign_date_windows(
     ).first()
     if stats is None or stats["windows"] == 0:
         return df.limit(0).withColumn("window_no", F.lit(None).cast("int"))
-    pruned = df.filter(F.col(day_col).between(F.lit(stats["lo"]), F.lit(stats["hi"])))
+    pruned = created_between(df, stats["lo"], stats["hi"]).filter(F.col(day_col).between(F.lit(stats["lo"]), F.lit(stats["hi"])))
     if stats["windows"] <= min(max_loop_windows, max_broadcast_rows):
         joined = pruned.join(F.broadcast(wins), F.col(day_col).between(F.col("start_date"), F.col("end_date")), "inner")
         return joined.drop("start_date", "end_date")

@@ -6,13 +6,14 @@ keeps null rows, which is how the dashboards treat missing text.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
 from dealscope.functions.columns import contains_any, starts_with_any
+from dealscope.operators.dates import created_between
 
 REQUIRED_DEAL_COLUMNS = ("stage_detail", "stage_name", "stage_status", "date_created")
 
@@ -65,6 +66,8 @@ def filter_recent(
     that lacks the day clamps to its last day."""
     if (days is None) == (months is None):
         raise ValueError("give exactly one of days or months")
+    # A looser bound on the stored time comes first, because the scan can use it.
+    df = created_between(df, today - timedelta(days=days + 1 if days is not None else 31 * months + 1), None)
     today_col = F.lit(today).cast("date")
     bound = F.date_sub(today_col, days) if days is not None else F.add_months(today_col, -months)
     return df.filter(F.col(column) >= bound)

@@ -3,9 +3,8 @@
 Group counts that are attached back to rows are computed as an aggregate and
 joined back on the group key instead of a window partitioned by funnel or stage:
 there are few funnels and one of them may hold most rows, so a window would put
-that funnel in a single task. The aggregate is combined map-side, and the joined
-table has one row per group, which adaptive execution broadcasts once it has
-measured it.
+that funnel in a single task. The aggregate is combined map-side and stored; it has
+one row per group, so once counted it is broadcast and the rows stay where they are.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import checked_broadcast, materialize
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key combination; null keys form their own groups."""
@@ -39,16 +40,20 @@ def first_appearance(df: DataFrame, column: str, order_col: str = "export_pos")
 
 
 def first_per_key(df: DataFrame, key: str, columns: Sequence[str], order_col: str = "export_pos") -> DataFrame:
-    """One row per key with ``columns`` taken from its first row in ``order_col`` order."""
-    picked = F.min_by(F.struct(*columns), F.col(order_col)).alias("_first")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{c}").alias(c) for c in columns])
+    """One row per key with ``columns`` taken from its first row in ``order_col`` order.
+
+    Rows are first reduced to the least position per key and value, which hash
+    aggregation combines in place; the pick is then among those few."""
+    values = df.groupBy(key, *columns).agg(F.min(order_col).alias("_pos"))
+    picked = F.min_by(F.struct(*columns), F.col("_pos")).alias("_first")
+    return values.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 def attach_group_aggregates(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
     """Attach per-group aggregates to every row; null keys match each other."""
     tmp = [f"_gk{i}" for i in range(len(keys))]
-    groups = df.groupBy(*keys).agg(*aggs)
-    groups = groups.select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)], *[c for c in groups.columns if c not in keys])
+    groups = materialize(df.groupBy(*keys).agg(*aggs))
+    groups = checked_broadcast(groups).select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)], *[c for c in groups.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(groups[t]) for k, t in zip(keys, tmp)])
     return df.join(groups, cond, "inner").drop(*tmp)
 

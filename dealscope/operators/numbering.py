@@ -16,6 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def file_order(name: str) -> Column:
+    """Sort key of a file name: the first number in it, then the name. Part 100000 of a
+    written table so follows part 99999, and page 10 follows page 9."""
+    number = F.coalesce(F.regexp_extract(name, "([0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return F.struct(number.alias("number"), F.col(name).alias("name"))
+
 
 def number_rows(
     df: DataFrame, block: Column, order: Sequence[Column], name: str = "seq", start: int = 1

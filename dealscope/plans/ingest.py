@@ -1,56 +1,44 @@
 """Resumable extract of crawled pages.
 
-Pages are processed in ``page_id`` order, in chunks of consecutive page ids. Each
-chunk is one distributed job whose filter on the page-id range reaches the Parquet
-scan. A chunk's deals and quarantined deals are written into that chunk's own
-folder with overwrite, and only then is the chunk's progress marker written. After
-a stop at any point, a new run skips chunks that have a marker and rewrites any
-chunk that has none, so no page is lost or written twice, and a run after
-completion changes nothing.
+A run takes the pages that no earlier run has finished, in chunks of consecutive page
+ids. Each chunk is one distributed job whose filter on the page-id range reaches the
+Parquet scan. A chunk's deals and quarantined deals are written to a batch folder of
+their own, and the ids of its pages only after that. A batch without page ids was
+stopped half-way: its deals do not count, and the next run does its pages again. Pages
+that arrive later are new wherever their ids fall, so none is lost or taken twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dealscope.plans.jobs import EXTRACT_DEALS_FROM_PAGES_SQL
-from dealscope.session import new_run_dir
+from dealscope.session import checked_broadcast, new_run_dir
 from dealscope.sources import pages, tables
 
-# Page ids per chunk: each chunk is one job writing about 100 deals per page.
+# Width of a chunk in page ids: each chunk is one job writing about 100 deals per page.
 PAGES_PER_CHUNK = 100_000
 
-# Largest number of chunks one run lists on the driver.
-MAX_CHUNKS = 1_000_000
-
 
 class IngestStopped(RuntimeError):
     """Raised when a run is told to stop early (used to rehearse a crash)."""
 
 
-def _chunk_dirs(out_dir: str, chunk: int) -> dict[str, str]:
-    name = f"chunk={chunk}"
-    return {
-        "deals": os.path.join(out_dir, "deals", name),
-        "quarantine": os.path.join(out_dir, "quarantine", name),
-        "progress": os.path.join(out_dir, "_progress", name),
-    }
-
-
-def completed_chunks(spark: SparkSession, out_dir: str) -> set[int]:
-    """Chunks whose progress marker is stored."""
-    path = os.path.join(out_dir, "_progress")
+def finished_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pages whose deals are stored, with the ``batch`` that holds them."""
+    schema = "page_id long, batch string"
     try:
-        done = spark.read.schema("chunk long, pages long, deals long, quarantined long").json(path)
-        rows = done.select("chunk").limit(MAX_CHUNKS + 1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return set()
-        raise
-    return {r["chunk"] for r in rows}
+        return spark.read.schema(schema).parquet(os.path.join(out_dir, "finished"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def resume_page_ingest(
@@ -60,49 +48,41 @@ def resume_page_ingest(
     max_chunks: int | None = None,
     stop_before_marker: bool = False,
 ) -> DataFrame:
-    """Extract crawled pages into ``out_dir/deals`` (the normalised deal table) and
-    ``out_dir/quarantine``, resuming from the first chunk not done.
+    """Extract the crawled pages not finished yet into ``out_dir/deals`` (the normalised deal
+    table) and ``out_dir/quarantine``.
 
-    ``max_chunks`` bounds the chunks done in this run; ``stop_before_marker`` stops
-    after writing a chunk's data but before its marker, as a crash would. Returns the
-    deal table as stored so far."""
+    ``max_chunks`` bounds the chunks done in this run; ``stop_before_marker`` stops after
+    writing a chunk's deals but before its page ids, as a crash would. Returns the deal
+    table as stored so far."""
     spark = page_rows.sparkSession
+    finished = finished_pages(spark, out_dir)
     chunk_of = F.floor(F.col("page_id") / F.lit(pages_per_chunk)).cast("long")
-    found = page_rows.select(chunk_of.alias("chunk")).distinct().limit(MAX_CHUNKS + 1).collect()
-    if len(found) > MAX_CHUNKS:
-        raise ValueError(f"more than {MAX_CHUNKS} chunks; raise pages_per_chunk")
-    done = completed_chunks(spark, out_dir)
-    todo = sorted(r["chunk"] for r in found if r["chunk"] not in done)
-    for n, chunk in enumerate(todo):
+    todo = page_rows.select("page_id").join(finished, "page_id", "left_anti").select(chunk_of.alias("chunk"))
+    for n, row in enumerate(todo.distinct().orderBy("chunk").toLocalIterator()):
         if max_chunks is not None and n >= max_chunks:
             break
-        lo, hi = chunk * pages_per_chunk, (chunk + 1) * pages_per_chunk
-        in_chunk = page_rows.filter((F.col("page_id") >= F.lit(lo)) & (F.col("page_id") < F.lit(hi)))
-        dirs = _chunk_dirs(out_dir, chunk)
-        checked_path = os.path.join(out_dir, "_checked", f"chunk={chunk}")
-        pages.with_deal_checks(pages.page_deals(in_chunk)).write.mode("overwrite").parquet(checked_path)
-        checked = spark.read.parquet(checked_path)
-        pages.normalised_page_deals(checked).write.mode("overwrite").parquet(dirs["deals"])
-        pages.quarantined_page_deals(checked).write.mode("overwrite").parquet(dirs["quarantine"])
+        batch = f"{row['chunk']}-{uuid.uuid4().hex[:12]}"
+        lo, hi = row["chunk"] * pages_per_chunk, (row["chunk"] + 1) * pages_per_chunk
+        in_chunk = lambda df: df.filter((F.col("page_id") >= F.lit(lo)) & (F.col("page_id") < F.lit(hi)))
+        new = in_chunk(page_rows).join(in_chunk(finished), "page_id", "left_anti")
+        checked = pages.with_deal_checks(pages.page_deals(new)).persist(StorageLevel.MEMORY_AND_DISK)
+        pages.normalised_page_deals(checked).write.parquet(os.path.join(out_dir, "deals", f"batch={batch}"))
+        pages.quarantined_page_deals(checked).write.parquet(os.path.join(out_dir, "quarantine", f"batch={batch}"))
+        checked.unpersist()
         if stop_before_marker:
-            raise IngestStopped(f"stopped after writing chunk {chunk}, before its marker")
-        marker = checked.agg(
-            F.lit(chunk).cast("long").alias("chunk"),
-            F.count_distinct("page_id").alias("pages"),
-            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("deals"),
-            F.count(F.col("reason")).alias("quarantined"),
-        )
-        marker.coalesce(1).write.mode("overwrite").json(dirs["progress"])
+            raise IngestStopped(f"stopped after writing the deals of batch {batch}, before its page ids")
+        ids = new.select("page_id").distinct().withColumn("batch", F.lit(batch))
+        ids.write.mode("append").parquet(os.path.join(out_dir, "finished"))
     return ingested_deals(spark, out_dir)
 
 
 def ingested_deals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The deal table of the chunks that are done (those with a marker)."""
-    done = sorted(completed_chunks(spark, out_dir))
-    if not done:
+    """The deals of all finished batches."""
+    batches = finished_pages(spark, out_dir).select("batch").distinct()
+    if batches.isEmpty():
         return spark.createDataFrame([], _DEAL_COLUMNS_SCHEMA)
-    paths = [_chunk_dirs(out_dir, c)["deals"] for c in done]
-    return spark.read.option("basePath", os.path.join(out_dir, "deals")).parquet(*paths).drop("chunk")
+    stored = spark.read.schema(f"{_DEAL_COLUMNS_SCHEMA}, batch string").parquet(os.path.join(out_dir, "deals"))
+    return stored.join(checked_broadcast(batches), "batch", "left_semi").drop("batch")
 
 
 _DEAL_COLUMNS_SCHEMA = (

@@ -74,6 +74,7 @@ def parse_deal_csv_records(records: DataFrame, out_dir: str) -> tuple[DataFrame,
     """Parse normalised CSV records into typed deals (``deals``) and quarantine records
     that do not parse (``quarantine``); returns both stored tables."""
     checked = _write_table(csv_records.checked_records(records), os.path.join(out_dir, "checked"))
+    _write_table(csv_records.bad_header_files(records), os.path.join(out_dir, "bad_headers"))
     quarantine = _write_table(csv_records.quarantined_records(checked), os.path.join(out_dir, "quarantine"))
     deals = _write_table(csv_records.parsed_deals(checked), os.path.join(out_dir, "deals"))
     return deals, quarantine

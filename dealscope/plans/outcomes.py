@@ -120,7 +120,7 @@ def loss_rate_by_funnel(rows: DataFrame, lost: str = V.STATUS_LOST) -> DataFrame
         F.count(F.lit(1)).alias("_all"),
     )
     rates = per_funnel.filter(F.col("_lost") > 0).withColumn("loss_rate", F.col("_lost") / F.col("_all"))
-    return rates.select("stage_name", "loss_rate", percent_label("loss_rate").alias("loss_label"))
+    return rates.select("stage_name", "loss_rate", percent_label("_lost", "_all").alias("loss_label"))
 
 
 def funnel_category_counts(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from dealscope.operators.ordering import with_natural_position
 from dealscope.operators.recode import recode_stages
 from dealscope.plans.clients import COMMERCIAL_FUNNEL, LINE_ROWS_SQL, NATURAL_KEY_SQL
 from dealscope.plans.prepare import VALID_ROWS_SQL, analysis_rows, line_deals
-from dealscope.session import MAX_BROADCAST_ROWS
 from dealscope.sources import tables
 
 DASHBOARD_TODAY = date(2024, 6, 30)
@@ -38,30 +37,18 @@ def stage_catalog(line: DataFrame) -> DataFrame:
 
 def clients_per_window_stage(deals: DataFrame, windows: DataFrame) -> DataFrame:
     """Per window, clients by the stage of their newest deal inside the window."""
-    slim = deals.select("id", "day", "export_pos", "stage_detail")
+    slim = deals.select("id", "day", "date_created", "export_pos", "stage_detail")
     in_windows = assign_date_windows(slim, windows, "day")
     newest = latest_per_client(in_windows, keys=("window_no", "id"))
     return count_by(newest, ["window_no", "stage_detail"], "total")
 
 
-def window_stage_grid(catalog: DataFrame, windows: DataFrame, max_values: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def window_stage_grid(catalog: DataFrame, windows: DataFrame) -> DataFrame:
     """Every (window_no, stage_detail) pair of the complete windows and the catalog: the
-    rows a zero-filled series must show. Both inputs are parameter-sized; the smaller
-    side's values are read on the driver (after a bounded count) and exploded as literals
-    over the other side, so no cross join is planned."""
-    numbers = complete_windows(windows).select("window_no").distinct()
-    found = numbers.limit(max_values + 1).collect()
-    if len(found) <= max_values:
-        values = sorted(r["window_no"] for r in found)
-        if not values:
-            return catalog.select(F.lit(None).cast("int").alias("window_no"), "stage_detail").limit(0)
-        return catalog.select(F.explode(F.array(*[F.lit(n) for n in values])).alias("window_no"), "stage_detail")
-    labels = catalog.select("stage_detail").limit(max_values + 1).collect()
-    if len(labels) > max_values:
-        raise ValueError(f"both the date windows and the stage catalog exceed {max_values} values")
-    if not labels:
-        return numbers.select("window_no", F.lit(None).cast("string").alias("stage_detail")).limit(0)
-    return numbers.select("window_no", F.explode(F.array(*[F.lit(r["stage_detail"]) for r in labels])).alias("stage_detail"))
+    rows a zero-filled series must show. The window numbers reach each label as one value
+    computed by a subquery."""
+    numbers = complete_windows(windows).select(F.collect_set("window_no").alias("numbers"))
+    return catalog.select(F.explode(numbers.scalar()).alias("window_no"), "stage_detail")
 
 
 def stage_series(line: DataFrame, windows: DataFrame, funnel: str | None) -> DataFrame:
@@ -99,13 +86,13 @@ def daily_leads(line: DataFrame, today: date, days: int = 30, stage: str = V.LEA
 
 def window_membership(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Every deal with each complete window containing its UTC creation date."""
-    dated = rows.filter(F.col("date_created").isNotNull()).select("export_pos", utc_day("date_created").alias("day"))
+    dated = rows.filter(F.col("date_created").isNotNull()).select("export_pos", "date_created", utc_day("date_created").alias("day"))
     return assign_date_windows(dated, windows, "day").select("export_pos", "window_no")
 
 
 def deals_per_window(deals: DataFrame, windows: DataFrame) -> DataFrame:
     """Per complete window and funnel: deals created in the window and distinct clients."""
-    slim = deals.select("id", "day", "stage_name")
+    slim = deals.select("id", "day", "date_created", "stage_name")
     in_windows = assign_date_windows(slim, windows, "day")
     return in_windows.groupBy("window_no", "stage_name").agg(
         F.count(F.lit(1)).alias("deals"), F.count_distinct("id").alias("clients")

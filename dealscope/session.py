@@ -26,9 +26,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        # The warehouse is shared storage too, so jobs still work where no folder is named.
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+        spark.sparkContext.setCheckpointDir(path)
     return str(path)
 
 
@@ -55,6 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     copy. Used where a plan would otherwise compute an expensive intermediate (such
     as a shuffle by client) twice, once per consumer; it also cuts the lineage, so a
     lost executor does not send the job back to the scan."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -8,9 +8,11 @@ deal's place in crawl order, so the order survives the file format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope import schemas
+from dealscope.operators.numbering import file_order, number_rows
 
 SNAPSHOT = T.StructType([T.StructField("deal_seq", T.LongType())] + list(schemas.DEAL.fields))
 
@@ -23,6 +25,12 @@ def write_deals_json(deals: DataFrame, path: str) -> None:
 
 
 def read_deals_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a snapshot back with the explicit nested schema (JSON Lines, or one array
-    per file with ``multiline``)."""
-    return spark.read.schema(SNAPSHOT).option("multiLine", str(multiline).lower()).json(path)
+    """Read a snapshot back with the explicit nested schema: JSON Lines, or one array per
+    file with ``multiline``. Deals saved without ``deal_seq`` are numbered from 1 in the
+    order of the files and of the deals in them."""
+    deals = spark.read.schema(SNAPSHOT).option("multiLine", str(multiline).lower()).json(path)
+    if not multiline:
+        return deals
+    tagged = deals.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
+    numbered = number_rows(tagged, file_order("_file"), [F.col("_scan")], name="_seq")
+    return numbered.withColumn("deal_seq", F.coalesce("deal_seq", "_seq")).select(*SNAPSHOT.fieldNames())

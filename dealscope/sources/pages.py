@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from dealscope import schemas
 from dealscope.functions.columns import clean_funnel, utc_day
+from dealscope.session import checked_broadcast
+from dealscope.operators.numbering import file_order, number_rows
 from dealscope.functions.text import iso_instant, strict_int
 
 # Reasons a crawled deal cannot be normalised, in the order they are checked.
@@ -26,14 +28,26 @@ INVALID_DEAL_REASONS = (
 )
 
 
-def read_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Saved page envelopes (JSON, one page per file or per line) with the explicit page schema."""
-    return spark.read.schema(schemas.DEAL_PAGE).json(path, multiLine=True)
+def read_pages_json(spark: SparkSession, path: str, page_per_line: bool = False) -> DataFrame:
+    """Saved API pages with the explicit page schema: one page per file, or one per line.
+
+    Pages as the API answers them hold only ``data`` and ``links``; they get a ``page_id``
+    from 1 in the order of the files and of the lines in them."""
+    saved = spark.read.schema(schemas.DEAL_PAGE).json(path, multiLine=not page_per_line)
+    tagged = saved.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
+    numbered = number_rows(tagged, file_order("_file"), [F.col("_scan")], name="_page")
+    return numbered.withColumn("page_id", F.coalesce("page_id", "_page")).select(*schemas.DEAL_PAGE.fieldNames())
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``page_id``; stored copies of a page are identical."""
-    return pages.dropDuplicates(["page_id"])
+    """One row per ``page_id``; stored copies of a page are identical.
+
+    Only the ids are counted across the table. Whole pages move for the few that are
+    stored more than once."""
+    repeated = pages.groupBy("page_id").count().where(F.col("count") > 1).select("page_id")
+    repeated = checked_broadcast(repeated)
+    once = pages.join(repeated, "page_id", "left_anti")
+    return once.unionByName(pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
 
 
 def page_deals(pages: DataFrame) -> DataFrame:

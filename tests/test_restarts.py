@@ -29,6 +29,15 @@ def test_resume_after_stops_equals_one_run(spark):
     assert norm_rows(spark_rows(again.select(*ingest.RESUME_COLUMNS))) == expected
 
 
+def test_pages_that_arrive_later_are_ingested(spark):
+    page_rows = tables.deal_pages(spark, sf_dir("odd"))
+    out = tempfile.mkdtemp(prefix="dealscope-resume-")
+    ingest.resume_page_ingest(page_rows.filter(F.col("page_id") % 2 == 0), out)
+    both = ingest.resume_page_ingest(page_rows, out).select(*ingest.RESUME_COLUMNS)
+    once = ingest.resume_page_ingest(page_rows, tempfile.mkdtemp()).select(*ingest.RESUME_COLUMNS)
+    assert norm_rows(spark_rows(both)) == norm_rows(spark_rows(once))
+
+
 def _stage(df, src, key, parts, which):
     bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     width = (bounds["hi"] - bounds["lo"]) / parts + 1

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope import schemas
-from dealscope.functions.columns import clean_funnel, natural_stage_key, rounded_hours
+from dealscope.functions.columns import clean_funnel, natural_stage_key, percent_label, rounded_hours, stage_ordinal
+from dealscope.functions.text import iso_instant
 from dealscope.operators.dates import assign_date_windows
 from dealscope.operators.filters import exclude_label_prefixes, exclude_labels_containing, filter_recent
 from dealscope.operators.latest import latest_per_client, latest_with_ties
+from dealscope.operators.numbering import file_order
 from dealscope.plans import clients, outcomes, prepare, series, snapshots
 
 UTC = timezone.utc
@@ -153,7 +155,6 @@ def test_null_label_kept_by_negated_match_and_null_description_not_in_segment(sp
 
 
 def test_offset_instant_is_read_in_utc(spark):
-    from dealscope.functions.text import iso_instant
 
     df = spark.createDataFrame([("2024-01-01T23:30:00.000-03:00",), ("2024-01-03 09:07:53",)], "s string")
     got = [r.t for r in df.select(F.to_date(iso_instant("s")).alias("t")).collect()]
@@ -286,19 +287,15 @@ def test_date_windows_give_the_same_rows_by_loop_broadcast_days_or_shuffled_days
     assert "BroadcastNestedLoopJoin" not in shuffled_days._jdf.queryExecution().executedPlan().toString()
 
 
-def test_window_stage_grid_is_the_same_from_either_side(spark):
-    catalog = spark.createDataFrame([("1.1 LEADS",), ("1.2 B",), ("1.10 C",)], "stage_detail string")
+def test_window_stage_grid_pairs_every_window_and_stage(spark):
+    catalog = spark.createDataFrame([("a",), ("b",)], "stage_detail string")
     windows = spark.createDataFrame(
-        [(n, date(2024, 1, n), date(2024, 1, 9)) for n in (1, 2, 3)]
-        + [(4, date(2024, 2, 1), date(2024, 1, 1)), (5, None, None)],
+        [(1, date(2024, 1, 1), date(2024, 1, 2)), (2, None, None), (3, date(2024, 1, 1), date(2024, 1, 1))],
         "window_no int, start_date date, end_date date",
     )
-    expected = sorted((w, s) for w in (1, 2, 3, 4) for s in ("1.1 LEADS", "1.2 B", "1.10 C"))
-    for bound in (100, 3):  # window numbers exploded over the catalog, then labels over the windows
-        grid = series.window_stage_grid(catalog, windows, max_values=bound)
-        assert sorted((r.window_no, r.stage_detail) for r in grid.collect()) == expected
-    with pytest.raises(ValueError):
-        series.window_stage_grid(catalog, windows, max_values=2).collect()
+    grid = series.window_stage_grid(catalog, windows)
+    assert sorted(tuple(r) for r in grid.collect()) == [(1, "a"), (1, "b"), (3, "a"), (3, "b")]
+    assert series.window_stage_grid(catalog, windows.limit(0)).count() == 0
 
 
 def test_open_deal_age_counts_days_up_to_the_newest_creation_day(spark):
@@ -342,3 +339,28 @@ def test_cohort_outcomes_leave_the_win_rate_null_until_a_deal_closes(spark):
     feb = got[("COMERCIAL", date(2024, 2, 1))]
     assert (feb.deals, feb.open_deals, feb.won_deals, feb.lost_deals, feb.win_rate) == (1, 0, 0, 0, None)
     assert got[("POS", date(2024, 2, 1))].win_rate is None
+
+
+def test_iso_times_need_a_date_and_may_be_short(spark):
+    texts = ["2024-01-05", "20240105T100000Z", "2024-01-05T10:00:00-03", "2024-01-05T10:00", "20240105", "T12:30:00", "12:30", "5"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(F.unix_seconds(iso_instant("t")) - 1704412800).collect()]
+    assert got == [0, 36000, 46800, 36000, 0, None, None, None]
+
+
+def test_stage_ordinal_reads_decimal_numbers_only(spark):
+    labels = ["3D MODELO", "INFORMAR", "1E5", "1.10 X", "2 LEADS", "10 A"]
+    df = spark.createDataFrame([(i, "1 X", t) for i, t in enumerate(labels)], "i int, stage_name string, stage_detail string")
+    got = [r[0] for r in df.orderBy("i").select(stage_ordinal()).collect()]
+    assert got == [None, None, None, 1.1, None, 10.0]
+
+
+def test_percentages_round_exact_halves_to_even(spark):
+    df = spark.createDataFrame([(203, 400), (1, 8), (1, 3), (1, 1), (1, 2000), (3, 2000)], "a long, b long")
+    assert [r[0] for r in df.select(percent_label("a", "b")).collect()] == ["50.8%", "12.5%", "33.3%", "100.0%", "0.0%", "0.2%"]
+
+
+def test_written_parts_are_ordered_by_number(spark):
+    names = ["part-100000-x.csv", "part-99998-x.csv", "part-99999-x.csv"]
+    df = spark.createDataFrame([(n,) for n in names], "name string").orderBy(file_order("name"))
+    assert [r.name for r in df.collect()] == [names[1], names[2], names[0]]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import json
 import os
 import random
 import re
@@ -15,9 +16,8 @@ import duckdb
 import pytest
 
 from conftest import duck_query, sf_dir
-from dealscope.functions.text import csv_fields
 from dealscope.plans import estimates, jobs
-from dealscope.sources import csv_records
+from dealscope.sources import csv_records, json_snapshot, pages
 
 HEADER = ",stage_detail,stage_name,stage_number,stage_status,title,date_created,date_lost,date_won,description,loss_reason,id,type"
 
@@ -101,7 +101,7 @@ def test_hand_built_csv_records(spark):
     df = spark.createDataFrame(rows, "export_file string, record_no int, record string")
     good, bad = spark_parse(spark, df)
     assert bad == {("f.csv", 2): "field_count", ("f.csv", 3): "bad_number", ("f.csv", 4): "bad_id",
-                   ("f.csv", 5): "bad_date", ("g.csv", 1): "bad_header"}
+                   ("f.csv", 5): "bad_date", }
     assert good[("f.csv", 1)][5] == " t " and good[("f.csv", 1)][9] == 'a, "b"\nc'
     assert good[("f.csv", 1)][10] == "NA" and good[("f.csv", 1)][11] == 123
     assert good[("f.csv", 6)][8] == dt.datetime(2024, 3, 1, 10, 0) and good[("f.csv", 6)][11] is None
@@ -165,18 +165,37 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (cat, name)
 
 
-def test_csv_fields_match_the_csv_module_on_random_texts(spark):
-    # Made-up texts: random runs of letters, spaces, commas, quotes and line breaks,
-    # including unclosed quotes, text after a closing quote and several records in one.
-    rng = random.Random(7)
-    pieces = ["a", "b", ",", '"', " ", "\n", "\r", '""']
-    texts = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(3000)})
-
-    def expected(text):
-        parsed = list(csv.reader(io.StringIO(text, newline="")))
-        return [v if v != "" else None for v in parsed[0]] if len(parsed) == 1 else None
-
-    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
-    got = {r.i: r.f for r in df.select("i", csv_fields("text").alias("f")).collect()}
-    wrong = [(t, expected(t), got[i]) for i, t in enumerate(texts) if expected(t) != got[i]]
-    assert not wrong, wrong[:5]
+def test_csv_records_keep_quotes_commas_and_line_breaks(spark):
+    # Made-up records: well-formed ones, one with a field too few and one with one too many.
+    good = ["1", "1.1 LEADS", 'A "B", C', "3", "Ganho", "two\nlines", "2024-01-05", "", "", " x ", "NA", "12.0", "person"]
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="").writerow(good)
+    records = [buffer.getvalue(), ",".join(good[:1] + ["a"] * 11), ",".join(["1"] * 14)]
+    rows = [("f.csv", i + 1, r) for i, r in enumerate(records)]
+    checked = csv_records.checked_records(spark.createDataFrame(rows, "export_file string, record_no int, record string"))
+    got = {r.record_no: r for r in checked.collect()}
+    assert [got[i].reason for i in (1, 2, 3)] == [None, "field_count", "field_count"]
+    assert (got[1].stage_name, got[1].title, got[1].description, got[1].loss_reason, got[1].id) == ('A "B", C', "two\nlines", " x ", "NA", 12)
+
+
+def test_saved_api_pages_without_ids_keep_all_deals(spark):
+    # Made-up answers of the API, which hold only data and links.
+    answers = [json.dumps({"data": [{"id": n}], "links": {"next": None}}) for n in (5, 6, 7)]
+    folder, lines = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for number, answer in zip((2, 9, 10), answers):
+        with open(os.path.join(folder, f"page-{number}.json"), "w") as f:
+            f.write(answer)
+    with open(os.path.join(lines, "pages.json"), "w") as f:
+        f.write("\n".join(answers))
+    for saved in (pages.read_pages_json(spark, folder), pages.read_pages_json(spark, lines, page_per_line=True)):
+        found = pages.page_deals(saved).orderBy("page_id").select("page_id", "deal.id").collect()
+        assert [tuple(r) for r in found] == [(1, 5), (2, 6), (3, 7)]
+
+
+def test_json_arrays_of_deals_are_numbered_in_order(spark):
+    folder = tempfile.mkdtemp()
+    for part, ids in (("deals-9.json", [4, 3]), ("deals-10.json", [8])):
+        with open(os.path.join(folder, part), "w") as f:
+            json.dump([{"id": i} for i in ids], f, indent=1)
+    got = json_snapshot.read_deals_json(spark, folder, multiline=True).orderBy("deal_seq").select("deal_seq", "id")
+    assert [tuple(r) for r in got.collect()] == [(1, 4), (2, 3), (3, 8)]
