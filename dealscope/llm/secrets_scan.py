@@ -24,7 +24,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # A run that is too short fails as a whole, so the least length can stand in these two patterns.
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-RANDOM = "[A-Za-z0-9+/_=-]{20,}"
+MIN_RANDOM = 20
+RANDOM = f"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}"
 KINDS = ["assign", "access", "hex", "random"]
 MIN_ASSIGNED = 12
 # Labelled samples of the Markov models: documents whose tokens count as ordinary, and random strings.
@@ -82,6 +83,8 @@ def fit_ratios(docs: DataFrame, ordinary_docs: int = ORDINARY_DOCS, n_random: in
     for pattern in (ASSIGN, ACCESS, HEX):
         some = some.withColumn("text", F.regexp_replace("text", pattern, " "))
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))).alias("token"))
+    # Tokens too short to be reported are the safe sample: no random string is among them.
+    words = words.where(F.char_length("token") < MIN_RANDOM)
     counts = transition_counts(words, "ordinary").join(transition_counts(random_strings(docs.sparkSession, n_random), "random"), ["a", "b"], "full")
     seen = {(r.a - _FIRST, r.b - _FIRST): (r.random or 0, r.ordinary or 0) for r in counts.collect()}
     after, alone = [Counter(), Counter()], [Counter(), Counter()]
