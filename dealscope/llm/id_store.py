@@ -30,7 +30,7 @@ END_ID = 0
 BLOCK_IDS = 65_536
 SHARD_IDS = 1_000_000
 PLANE_KINDS = ("byte", "bit")
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_WORDS = 400_000
 TEXTS_AT_A_TIME = 256
 
 _BLOCK = pa.struct([("first", pa.int64()), ("n_ids", pa.int32()), ("planes", pa.list_(pa.binary()))])

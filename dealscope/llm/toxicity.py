@@ -37,7 +37,7 @@ MAX_GRAMS = 1_500_000
 MAX_BROADCAST_LABELS = 2_000_000
 MAX_CALIBRATION_DOCS = 5_000
 MAX_HELD_GRAMS = 1_000_000
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
 _PAD = "^" * (ORDER - 1)
 
