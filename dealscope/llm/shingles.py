@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-BYTES_AT_A_TIME = 2_000_000
+BYTES_AT_A_TIME = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IS_SPACE = np.zeros(256, dtype=bool)
