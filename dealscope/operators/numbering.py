@@ -24,17 +24,19 @@ def file_order(name: str) -> Column:
 
 
 def number_rows(
-    df: DataFrame, block: Column, order: Sequence[Column], name: str = "seq", start: int = 1
+    df: DataFrame, block: Column, order: Sequence[Column], name: str = "seq", start: int = 1, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` following (``block``, ``order``).
 
     ``block`` must be non-decreasing along the order (for example an integer division
-    of the leading sort key, or a file's rank); the table of block sizes is small."""
+    of the leading sort key, or a file's rank); the table of block sizes is small. With
+    ``within``, non-null columns, each combination of their values is numbered on its own."""
     blocked = df.withColumn("_block", block)
-    within = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy("_block").orderBy(*order)))
-    sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_block", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    joined = within.join(offsets, "_block", "inner")
+    keys = [*within, "_block"]
+    ranked = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    sizes = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select(*keys, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    joined = ranked.join(offsets, keys, "inner")
     seq = F.col("_offset") + F.col("_rn") + F.lit(start - 1)
     return joined.withColumn(name, seq.cast("long")).drop("_block", "_rn", "_offset")

@@ -22,7 +22,7 @@ from dealscope.operators.numbering import number_rows
 from dealscope.operators.recode import recode_stages
 from dealscope.plans import clients, outcomes, prepare, series
 from dealscope.session import new_run_dir
-from dealscope.sources import csv_exports, csv_records, json_snapshot, pages, tables
+from dealscope.sources import api_responses, csv_exports, csv_records, json_snapshot, pages, tables
 
 # Pages per numbering block when deals are numbered in crawl order.
 PAGES_PER_BLOCK = 1024
@@ -70,6 +70,28 @@ def snapshot_deals_json(page_rows: DataFrame, path: str) -> DataFrame:
     return back.withColumnRenamed("id", "deal_id")
 
 
+def load_deals_json_array(page_rows: DataFrame, path: str) -> DataFrame:
+    """Save crawled deals as plain JSON arrays and number the deals read back from them."""
+    spark = page_rows.sparkSession
+    json_snapshot.write_deals_arrays(_write_table(crawl_ordered_deals(page_rows), os.path.join(path, "ordered")), os.path.join(path, "arrays"))
+    back = json_snapshot.read_deals_json(spark, os.path.join(path, "arrays"), multiline=True)
+    return back.withColumnRenamed("id", "deal_id")
+
+
+def extract_deals_from_saved_pages(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Save the pages of all crawls as they were received (``pages``), read them back and
+    write the normalised deal table (``deals``) and the deals that cannot be normalised, with
+    a reason (``quarantine``). Deals are placed by crawl, page number and position."""
+    api_responses.save_pages(responses, os.path.join(out_dir, "pages"))
+    saved = api_responses.read_saved_pages(responses.sparkSession, os.path.join(out_dir, "pages"))
+    page = F.struct("crawl_id", "page_no").alias("page_id")
+    checked = pages.with_deal_checks(saved.select(page, F.posexplode("data").alias("position", "deal")))
+    stored = _write_table(checked, os.path.join(out_dir, "checked"))
+    _write_table(pages.quarantined_page_deals(stored).select("page_id.*", "position", "deal_id", "reason"), os.path.join(out_dir, "quarantine"))
+    deals = pages.normalised_page_deals(stored)
+    return _write_table(deals.select("page_id.*", *[c for c in deals.columns if c != "page_id"]), os.path.join(out_dir, "deals"))
+
+
 def parse_deal_csv_records(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse normalised CSV records into typed deals (``deals``) and quarantine records
     that do not parse (``quarantine``); returns both stored tables."""
@@ -156,6 +178,14 @@ def run_snapshot_deals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_deals_json(tables.deal_pages(spark, data_dir), out)
 
 
+def run_load_deals_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_deals_json_array(tables.deal_pages(spark, data_dir), new_run_dir(spark, "json-arrays"))
+
+
+def run_extract_deals_from_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_deals_from_saved_pages(tables.api_responses(spark, data_dir), new_run_dir(spark, "saved-pages"))
+
+
 def run_parse_deal_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     deals, _ = parse_deal_csv_records(tables.deal_csv_records(spark, data_dir), new_run_dir(spark, "csv-parse"))
     return deals

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
-from dealscope.functions.columns import funnel_category, percent_label, rounded_hours, stage_ordinal, utc_day
+from dealscope.functions.columns import clean_funnel, funnel_category, percent_label, rounded_hours, stage_ordinal, utc_day
 from dealscope.operators.filters import exclude_labels_containing, filter_status
 from dealscope.operators.grouping import count_by, mean_strict, with_group_share
 from dealscope.operators.ordering import with_position
@@ -32,6 +32,13 @@ def stage_share_by_status(rows: DataFrame) -> DataFrame:
     return with_group_share(counts, ["stage_status"], "total_by_stage", "percent_by_stage")
 
 
+def loss_reasons_by_funnel(rows: DataFrame) -> DataFrame:
+    """Lost deals per funnel and loss reason, and their share of the funnel's lost deals.
+    Losses without a reason, and those without a funnel, are groups of their own."""
+    lost = filter_status(rows, V.STATUS_LOST).select(clean_funnel("stage_name").alias("stage_name"), "loss_reason")
+    return with_group_share(count_by(lost, ["stage_name", "loss_reason"], "deals"), ["stage_name"], "deals", "share")
+
+
 def won_deals(rows: DataFrame, status: str = V.STATUS_WON) -> DataFrame:
     """Won deals with their funnel category (from the raw funnel name) and whole hours to win."""
     won = filter_status(rows, status)
@@ -149,6 +156,10 @@ def stage_status_funnel_matrix(deals: DataFrame) -> DataFrame:
     return with_group_share(cells, ["stage_name"], "deals", "funnel_share")
 
 
+def run_loss_reasons_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loss_reasons_by_funnel(tables.deal_rows(spark, data_dir))
+
+
 def run_status_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_stage_counts(tables.deal_rows(spark, data_dir))
 
@@ -289,3 +300,10 @@ c AS (SELECT funnel AS stage_name, stage_detail, stage_status, count(*) AS deals
 SELECT stage_name, stage_detail, stage_status, deals, deals / sum(deals) OVER (PARTITION BY stage_name) AS funnel_share
 FROM c
 """
+
+LOSS_REASONS_BY_FUNNEL_SQL = """
+SELECT regexp_replace(stage_name, '^[0-9]+[\\s\\p{Z}]*', '') AS stage_name, loss_reason, count(*) AS deals,
+       count(*) / sum(count(*)) OVER (PARTITION BY regexp_replace(stage_name, '^[0-9]+[\\s\\p{Z}]*', '')) AS share
+FROM deal_rows WHERE stage_status = 'Perdido'
+GROUP BY 1, 2
+"""

@@ -97,6 +97,12 @@ def owned_deals_table(rows: DataFrame) -> DataFrame:
     )
 
 
+def timestamps_to_days(df: DataFrame) -> DataFrame:
+    """Every timestamp column as its UTC date, whatever its name; other columns unchanged."""
+    days = {name: utc_day(name) for name, kind in df.dtypes if kind == "timestamp"}
+    return df.withColumns(days) if days else df
+
+
 def client_identity(rows: DataFrame) -> DataFrame:
     """Every export row with its client id and client type."""
     return rows.select("export_pos", client_id().alias("id"), client_type().alias("type"))
@@ -110,6 +116,10 @@ def run_owned_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return owned_deals_table(tables.deal_rows(spark, data_dir))
 
 
+def run_owned_deals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timestamps_to_days(owned_deals_table(tables.deal_rows(spark, data_dir)))
+
+
 def run_client_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_identity(tables.deal_rows(spark, data_dir))
 
@@ -141,6 +151,12 @@ SELECT export_pos, stage_detail, funnel AS stage_name, stage_number, stage_statu
 FROM valid WHERE id IS NOT NULL
 """
 
+OWNED_DEALS_BY_DAY_SQL = f"""
+SELECT * REPLACE (CAST(timezone('UTC', date_created) AS DATE) AS date_created, CAST(timezone('UTC', date_lost) AS DATE) AS date_lost,
+                  CAST(timezone('UTC', date_won) AS DATE) AS date_won)
+FROM ({OWNED_DEALS_SQL})
+"""
+
 CLIENT_IDENTITY_SQL = """
 SELECT export_pos, coalesce(person, organization) AS id,
        CASE WHEN person IS NOT NULL THEN 'person' ELSE 'organization' END AS type

@@ -31,6 +31,11 @@ def deal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deal_pages")
 
 
+def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of raw API responses: one row per request, failed ones included."""
+    return read_table(spark, data_dir, "api_responses")
+
+
 def deal_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of normalised CSV export files, header records included."""
     return read_table(spark, data_dir, "deal_csv_records")

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("deal_rows", "deal_pages", "deal_csv_records", "date_windows", "stage_recodes")
+TABLES = ("deal_rows", "deal_pages", "deal_csv_records", "api_responses", "date_windows", "stage_recodes")
 
 
 def data_root() -> str:
