@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -57,59 +58,62 @@ def held_out(doc_id):
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
 
 
+def _keys(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of letters as texts, and the place of each row among them."""
+    return np.unique(np.ascontiguousarray(letters).view(f"U{letters.shape[1]}").ravel(), return_inverse=True)
+
+
 class SpellingModels:
-    """Log-likelihood ratios of words under the toxic and the ordinary model."""
-
-    def __init__(self, grams: dict[str, tuple[int, int]]):
-        """``grams``: occurrences of each letter sequence in toxic and in ordinary documents."""
-        shared = self._shared_probability(grams)
-        contexts: dict[str, list[int]] = {}
-        for gram, (toxic, ordinary) in grams.items():
-            seen = contexts.setdefault(gram[:-1], [0, 0, 0, 0])
-            seen[0] += toxic
-            seen[1] += ordinary
-            seen[2] += toxic > 0
-            seen[3] += ordinary > 0
-        left = {h: (self._backoff(s[0], s[2]), self._backoff(s[1], s[3])) for h, s in contexts.items()}
-        self.unseen = {h: math.log(t / o) for h, (t, o) in left.items()}
-        self.ratios = {}
-        for gram, (toxic, ordinary) in grams.items():
-            context, p = gram[:-1], shared(gram[1:])
-            both = contexts[context]
-            p_toxic = max(toxic - DISCOUNT, 0) / max(both[0], 1) + left[context][0] * p
-            p_ordinary = max(ordinary - DISCOUNT, 0) / max(both[1], 1) + left[context][1] * p
-            self.ratios[gram] = math.log(p_toxic / p_ordinary)
+    """Log-likelihood ratios of words under the toxic and the ordinary model.
+
+    Both are kept as sorted arrays, which are small to build and to send; a worker turns
+    them into the dictionaries it looks words up in."""
+
+    def __init__(self, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
+        """``grams``: distinct letter sequences, with their occurrences in toxic and in ordinary documents."""
+        self.grams = np.asarray(grams, dtype=f"U{ORDER}")
+        letters = self.grams.view("U1").reshape(-1, ORDER)
+        shared = self._shared_probability(letters)
+        self.contexts, at = _keys(letters[:, :-1])
+        p_toxic, left_toxic = self._probability(np.asarray(toxic, dtype=float), at, len(self.contexts), shared)
+        p_ordinary, left_ordinary = self._probability(np.asarray(ordinary, dtype=float), at, len(self.contexts), shared)
+        self.known, self.unseen = np.log(p_toxic / p_ordinary), np.log(left_toxic / left_ordinary)
 
     @staticmethod
-    def _backoff(total: int, kinds: int) -> float:
-        return DISCOUNT * kinds / total if total else 1.0
+    def _probability(counts: np.ndarray, at: np.ndarray, contexts: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each sequence's last letter in one class, and what each context leaves
+        to the shared counts."""
+        total = np.bincount(at, weights=counts, minlength=contexts)
+        kinds = np.bincount(at, weights=counts > 0, minlength=contexts)
+        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[at] + left[at] * shared, left
 
     @staticmethod
-    def _shared_probability(grams: Iterable[str]):
-        """Kneser-Ney probability of a sequence's last letter from the continuations of both classes."""
-        levels, source = [], grams
-        for _ in range(ORDER - 1):
-            source = Counter(g[1:] for g in source)
-            totals: Counter = Counter()
-            for g, n in source.items():
-                totals[g[:-1]] += n
-            levels.append((source, totals, Counter(g[:-1] for g in source)))
-        levels.reverse()
-        alphabet = max(1, len(levels[0][0]))
-
-        def probability(gram: str) -> float:
-            p = 1 / alphabet
-            for size, (counts, totals, kinds) in enumerate(levels, 1):
-                tail = gram[-size:]
-                if total := totals.get(tail[:-1], 0):
-                    p = (max(counts.get(tail, 0) - DISCOUNT, 0) + DISCOUNT * kinds[tail[:-1]] * p) / total
-            return p
-
-        return probability
+    def _shared_probability(letters: np.ndarray) -> np.ndarray:
+        """Kneser-Ney probability of each sequence's last letter from the continuations of both classes."""
+        levels = []
+        for size in range(ORDER - 1, 0, -1):
+            tails, tail_of = _keys(letters[:, 1:])
+            letters = tails.view("U1").reshape(-1, size)
+            levels.append((letters, tail_of))
+        p = np.full(1, 1 / max(1, len(letters)))
+        shorter = np.zeros(len(letters), dtype=np.int64)
+        for letters, tail_of in reversed(levels):
+            counts = np.bincount(tail_of, minlength=len(letters))
+            # Single letters have the empty context in common.
+            at = _keys(letters[:, :-1])[1] if letters.shape[1] > 1 else np.zeros(len(letters), dtype=np.int64)
+            total, kinds = np.bincount(at, weights=counts), np.bincount(at)
+            p = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds[at] * p[shorter]) / total[at]
+            shorter = tail_of
+        return p[shorter]
+
+    @cached_property
+    def _tables(self) -> tuple[dict[str, float], dict[str, float]]:
+        return dict(zip(self.grams.tolist(), self.known.tolist())), dict(zip(self.contexts.tolist(), self.unseen.tolist()))
 
     def word_ratio(self, word: str) -> float:
-        ratios, unseen = self.ratios, self.unseen
-        return sum(ratios[g] if g in ratios else unseen.get(g[:-1], 0.0) for g in spellings(word))
+        known, unseen = self._tables
+        return sum(known[g] if g in known else unseen.get(g[:-1], 0.0) for g in spellings(word))
 
 
 class EvidenceReader:
@@ -200,7 +204,8 @@ def fit_models(docs: DataFrame, labels: DataFrame, max_grams: int = MAX_GRAMS) -
             least = 2 ** (row["size"] + 1)
             break
     frequent = grams.where(F.col("toxic") + F.col("ordinary") >= least).toPandas()
-    models = SpellingModels(dict(zip(frequent["gram"], zip(frequent["toxic"].tolist(), frequent["ordinary"].tolist()))))
+    models = SpellingModels(frequent["gram"].to_numpy(), frequent["toxic"].to_numpy(), frequent["ordinary"].to_numpy())
+    del frequent
     # Toxic documents are rare: take both kinds in equal numbers, as far as there are any.
     some = labelled.where(tenth)
     shares = {row["toxic"]: row["count"] for row in usable.where(tenth).groupBy("toxic").count().collect()}
