@@ -6,9 +6,13 @@ otherwise need 264 hashes. Documents that share a key are candidates.
 
 Copies with equal shingle sets are first folded into one representative. Within a key,
 candidates are compared with the few members that share most keys with others: copies of
-one original are most alike to those that changed least. Whoever stays apart from them is
-compared among its own kind in the next round, so no key ever yields all its pairs. Every
-link is confirmed on the full shingle sets.
+one original are most alike to those that changed least. This joins large groups with few
+pairs.
+
+Where a key still holds several components, its members are then compared without loss: two
+sets that overlap enough must share one of their rarest shingles, so only documents that do
+are paired. Long texts on one template share none, and no key ever yields all its pairs.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,11 +32,12 @@ from dealscope.session import checked_broadcast, new_run_dir
 HALF_KEYS = 12
 HASHES_PER_HALF = 2
 HUBS = 3
-ROUNDS = 2
 MIN_PERCENT = 80
 SHINGLE_WORDS = 5
 MAX_BROADCAST_ROWS = 1_000_000
 TEXTS_AT_A_TIME = 500
+# Shingles are told rare from common by counters that they share; sharing costs time, not links.
+COUNTERS = 1 << 20
 
 
 def half_keys(shingles: np.ndarray) -> list[int]:
@@ -92,6 +97,67 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= min_percent * union).select("a", "b")
 
 
+def rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The rarest shingles of each set, by which all sets that overlap enough meet.
+
+    Of two sets whose overlap is ``min_percent`` of their union, the smaller has one of the
+    shingles marked ``short`` among the ``shingle`` rows of the larger. This holds for any
+    order that all sets have in common; beginning with the rarest gives the fewest pairs.
+    """
+    counter = F.explode(F.transform("shingles", lambda s: F.pmod(s, F.lit(COUNTERS)).cast("int")))
+    path = new_run_dir(sets.sparkSession, "counters")
+    sets.select(counter.alias("counter")).groupBy("counter").count().write.parquet(path)
+    counts = sets.sparkSession.read.parquet(path)
+    usual = counts.agg(F.coalesce(F.avg("count"), F.lit(0.0))).first()[0]
+    common = counts.where(F.col("count") > 2 * usual).toPandas()
+    common = common["counter"].to_numpy(dtype=np.int32), common["count"].to_numpy(dtype=np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(COUNTERS, dtype=np.int64)
+        seen[shared.value[0]] = shared.value[1]
+        for batch in batches:
+            found = []
+            for shingles in batch["shingles"]:
+                n = len(shingles)
+                # All but the least overlap with a larger set, and with a smaller one.
+                short, long = n + 1 + -2 * min_percent * n // (100 + min_percent), n + 1 + -min_percent * n // 100
+                found.append((shingles[np.lexsort((shingles, seen[shingles % COUNTERS]))[:long]], short))
+            sizes = [len(s) for s, _ in found]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
+                "root": np.repeat(batch["root"].to_numpy(), sizes),
+                "n": np.repeat([len(s) for s in batch["shingles"]], sizes),
+                "shingle": np.concatenate([s for s, _ in found]) if found else np.empty(0, dtype=np.int64),
+                "short": np.concatenate([np.arange(len(s)) < short for s, short in found]) if found else np.empty(0, dtype=bool),
+            })
+
+    return sets.select("doc_id", "root", "shingles").mapInPandas(rarest, "doc_id long, root long, n long, shingle long, short boolean")
+
+
+def pairs_apart(keys: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may overlap enough, among all members
+    of the keys that hold more than one component."""
+    spark = keys.sparkSession
+    path = new_run_dir(spark, "apart")
+    placed = keys.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    placed.join(split, "key", "left_semi").select("doc_id", "root").distinct().write.parquet(f"{path}/members")
+    members = sets.join(spark.read.parquet(f"{path}/members"), "doc_id")
+    rarest_shingles(members, min_percent).write.parquet(f"{path}/shingles")
+    entries = spark.read.parquet(f"{path}/shingles")
+    # A shingle's largest component need not be paired with itself, only with the others.
+    main = entries.groupBy("shingle", "root").count().groupBy("shingle")
+    main = main.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
+    entries = entries.join(main.select("shingle", "main"), "shingle")
+    x, y = entries.where(F.col("root") != F.col("main")).alias("x"), entries.alias("y")
+    small_x = F.expr("x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id")
+    near = F.expr(f"100 * least(x.n, y.n) >= {min_percent} * greatest(x.n, y.n)")
+    meet = near & F.when(small_x, F.col("x.short")).otherwise(F.col("y.short"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & meet)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def link_representatives(docs: DataFrame, representatives: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each linked representative ``id`` with the smallest one it reaches, ``root``."""
     spark = docs.sparkSession
@@ -111,22 +177,16 @@ def link_representatives(docs: DataFrame, representatives: DataFrame, shingle_wo
     some = whole_texts(docs).join(checked_broadcast(members.select("doc_id"), MAX_BROADCAST_ROWS), "doc_id", "left_semi")
     some.mapInPandas(to_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    keys = keys.select("key", "doc_id").join(members, "doc_id")
-    roots = None
-    for turn in range(ROUNDS):
-        if roots is not None:
-            # Go on with the members that are not yet in one component with their key's first hub.
-            placed = keys.join(roots.select(F.col("id").alias("doc_id"), "root"), "doc_id", "left")
-            placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
-            first = placed.groupBy("key").agg(F.max_by("root", F.struct("centrality", -F.col("doc_id"))).alias("first_root"))
-            keys = placed.join(first, "key").where(F.col("root") != F.col("first_root")).select("key", "doc_id", "centrality")
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("centrality"), "doc_id"))
-        hubs = keys.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("key", F.col("doc_id").alias("hub"))
-        pairs = keys.join(hubs, "key").where(F.col("doc_id") != F.col("hub"))
-        pairs = pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        confirmed(pairs, sets, min_percent).write.parquet(f"{path}/links/turn={turn}")
-        roots = connected_components(spark.read.schema("a long, b long").parquet(f"{path}/links"))
-    return roots
+    ranked = keys.select("key", "doc_id").join(members, "doc_id")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("centrality"), "doc_id"))
+    hubs = ranked.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("key", F.col("doc_id").alias("hub"))
+    pairs = ranked.join(hubs, "key").where(F.col("doc_id") != F.col("hub"))
+    pairs = pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    confirmed(pairs, sets, min_percent).write.parquet(f"{path}/links/turn=0")
+    links = spark.read.schema("a long, b long").parquet(f"{path}/links")
+    apart = pairs_apart(keys.select("key", "doc_id"), connected_components(links), sets, min_percent)
+    confirmed(apart, sets, min_percent).write.parquet(f"{path}/links/turn=1")
+    return connected_components(spark.read.schema("a long, b long").parquet(f"{path}/links"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -75,6 +75,25 @@ def test_near_copies_match_brute_force(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, (_, _, k) in expected.items() if k]
 
 
+def test_families_on_one_template_match_brute_force(documents):
+    # Made-up forms: all share a long template, each family has a passage of its own.
+    rng = random.Random(5)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    template, texts = prose(180), []
+    for _ in range(60):
+        family = template + prose(23)
+        for _ in range(3):
+            copy = family.copy()
+            for _ in range(2):
+                copy[rng.randrange(len(copy))] = prose(1)[0]
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    found = near_duplicates(documents(texts), shingle_words=4).collect()
+    expected = brute_force_groups(texts, 4)
+    assert 50 <= sum(kept for _, _, kept in expected.values()) <= 70
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, documents):
     rng = random.Random(6)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n))
