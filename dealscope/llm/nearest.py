@@ -3,7 +3,8 @@
 Each vector is cut into two halves, and each half is quantised by its own codebook. A pair
 of centroids is a cell. For a query, cells are visited by the sum of the two halves'
 distances, taken in order from a heap, until they hold enough entries; those entries are
-then ranked by their exact distance.
+then ranked by their exact distance. How many are enough depends on the data: it is measured
+on a few queries whose true neighbours are found by comparing them with every entry.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from dealscope.session import new_run_dir
 CENTROIDS = 64
 SAMPLE_ROWS = 20_000
 CANDIDATES = 24_000
+MIN_RECALL = 0.95
+MEASURED_QUERIES = 100
 QUERY_STEP = 100
 QUERIES_AT_A_TIME = 1_000
 _FOUND = "query_id long, vec_id long, score double"
@@ -97,7 +100,7 @@ class MultiIndex:
 
 def search(
     vectors: DataFrame, queries: DataFrame, n_nearest: int = 10, candidates: int = CANDIDATES,
-    centroids: int = CENTROIDS, sample_rows: int = SAMPLE_ROWS,
+    centroids: int = CENTROIDS, sample_rows: int = SAMPLE_ROWS, min_recall: float = MIN_RECALL,
 ) -> DataFrame:
     """The ``n_nearest`` rows of ``vectors`` found nearest to each row of ``queries``.
 
@@ -106,7 +109,9 @@ def search(
     never its own neighbour. Null, zero and non-finite vectors take no part, nor do those
     whose length differs from the sample's. An empty table, or one with a single vector,
     gives an empty result. ``sample_rows`` bounds the rows that fit the codebooks, and
-    ``candidates`` is the number of entries ranked exactly per query (all, if fewer).
+    ``candidates`` is the least number of entries ranked exactly per query (all, if fewer).
+    It is raised as far as a sample of the queries needs to find ``min_recall`` of its true
+    neighbours.
     """
     spark = vectors.sparkSession
     rows = usable_vectors(vectors)
@@ -135,7 +140,11 @@ def search(
     for row in entries.groupBy("cell").count().collect():
         index.sizes[row["cell"]] = row["count"]
 
-    asked = usable_vectors(queries).where(F.size("embedding") == size).toLocalIterator(prefetchPartitions=True)
+    asked = usable_vectors(queries).where(F.size("embedding") == size)
+    if candidates < index.sizes.sum():
+        measured = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).collect()
+        candidates = max(candidates, needed_candidates(index, entries, measured, n_nearest, min_recall))
+    asked = asked.toLocalIterator(prefetchPartitions=True)
     found = new_run_dir(spark, "nearest")
     spark.createDataFrame([], _FOUND).write.parquet(found)
     while block := list(islice(asked, QUERIES_AT_A_TIME)):
@@ -146,6 +155,24 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def needed_candidates(index: MultiIndex, entries: DataFrame, queries: list[Row], n_nearest: int, min_recall: float) -> int:
+    """How many entries each query must rank for ``min_recall`` of all true neighbours to be among them."""
+    if not queries:
+        return 0
+    everything = int(index.sizes.sum())
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    true = entries.mapInPandas(nearest_in_cells(index, queries, everything, n_nearest), _FOUND)
+    true = true.withColumn("rank", rank).where(F.col("rank") <= n_nearest).select("query_id", "vec_id")
+    # At most n_nearest rows per query.
+    cells = entries.select("vec_id", "cell").join(F.broadcast(true), "vec_id").collect()
+    before = {}
+    for query, visited in zip(queries, index.probes(np.array([q.embedding for q in queries]), everything)):
+        sizes = index.sizes[visited]
+        before[query.vec_id] = dict(zip(visited, (np.cumsum(sizes) - sizes).tolist()))
+    needed = [before[row.query_id][row.cell] + 1 for row in cells]
+    return int(np.quantile(needed, min_recall, method="higher")) if needed else 0
+
+
 def nearest_in_cells(index: MultiIndex, queries: list[Row], candidates: int, n_nearest: int):
     """A function over batches of entries: each query's nearest among the batch's entries that
     lie in the cells it visits."""
