@@ -118,8 +118,8 @@ def search(
     # Only n_nearest + 1 copies of one vector can ever be among a query's nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= n_nearest + 1).drop("copy")
-    n_rows = vectors.count()
-    chance = sample_rows / max(1, n_rows)
+    n_usable = usable_vectors(vectors).count()
+    chance = sample_rows / max(1, n_usable)
     some = usable_vectors(vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < chance * 1_000_000))
     sample = [row.embedding for row in some.toLocalIterator()]
     if not sample:
