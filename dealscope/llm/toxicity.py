@@ -32,9 +32,7 @@ DISCOUNT = 0.75
 TOXIC_SHARE = 0.001
 LENGTH_POWER = 0.25
 THRESHOLD = 0.7
-# Spellings the model keeps at most (the most frequent; others use the shared counts), labels
-# that are broadcast at most, and documents that fit the logistic curve at most.
-MAX_GRAMS = 1_500_000
+# Labels that are broadcast at most, and documents that fit the logistic curve at most.
 MAX_BROADCAST_LABELS = 2_000_000
 MAX_CALIBRATION_DOCS = 5_000
 MAX_HELD_GRAMS = 1_000_000
@@ -180,7 +178,7 @@ def count_spellings(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def fit_models(docs: DataFrame, labels: DataFrame, max_grams: int = MAX_GRAMS) -> tuple[SpellingModels, tuple[float, float]]:
+def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[SpellingModels, tuple[float, float]]:
     """Both spelling models and the logistic curve, from labels outside the held-out third.
 
     Counts cover every labelled document but a tenth, of which at most
@@ -194,18 +192,10 @@ def fit_models(docs: DataFrame, labels: DataFrame, max_grams: int = MAX_GRAMS) -
     tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
     path = new_run_dir(spark, "spellings")
     count_spellings(labelled.where(~tenth)).write.parquet(path)
-    grams = spark.read.parquet(path)
-    # The smallest power of two such that the spellings seen more often fit the model.
-    size = F.floor(F.log2(F.col("toxic") + F.col("ordinary")))
-    least, kept = 0, 0
-    for row in grams.groupBy(size.alias("size")).count().orderBy(F.desc("size")).toLocalIterator():
-        kept += row["count"]
-        if kept > max_grams:
-            least = 2 ** (row["size"] + 1)
-            break
-    frequent = grams.where(F.col("toxic") + F.col("ordinary") >= least).toPandas()
-    models = SpellingModels(frequent["gram"].to_numpy(), frequent["toxic"].to_numpy(), frequent["ordinary"].to_numpy())
-    del frequent
+    # Every spelling counts: toxic expressions are often among the rarest.
+    grams = spark.read.parquet(path).toPandas()
+    models = SpellingModels(grams["gram"].to_numpy(), grams["toxic"].to_numpy(), grams["ordinary"].to_numpy())
+    del grams
     # Toxic documents are rare: take both kinds in equal numbers, as far as there are any.
     some = labelled.where(tenth)
     shares = {row["toxic"]: row["count"] for row in usable.where(tenth).groupBy("toxic").count().collect()}
