@@ -10,9 +10,7 @@ the document index gives the ids of each document, so a shard is read without th
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealscope.llm.pretokens import simple_units, unit_text
+from dealscope.llm.encoding import id_encoder
 from dealscope.llm.tables import read_table, tokenizer_path, whole_texts
 from dealscope.session import new_run_dir
 
@@ -30,8 +28,6 @@ END_ID = 0
 BLOCK_IDS = 65_536
 SHARD_IDS = 1_000_000
 PLANE_KINDS = ("byte", "bit")
-MAX_CACHED_WORDS = 400_000
-TEXTS_AT_A_TIME = 256
 
 _BLOCK = pa.struct([("first", pa.int64()), ("n_ids", pa.int32()), ("planes", pa.list_(pa.binary()))])
 _STORE = pa.schema([
@@ -63,80 +59,6 @@ def unpack_block(planes: list[bytes], n_ids: int, plane_kind: str = "byte") -> n
     return np.ascontiguousarray(np.stack(raw, axis=1)).view("<u4").reshape(-1)
 
 
-class KnownWords(dict):
-    """Ids of the units met so far; once it is full, new ones are held for one call only."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.passing: dict[str, bytes] = {}
-
-    def learn(self, found: dict[str, bytes]) -> None:
-        self.passing = found
-        if len(self) < MAX_CACHED_WORDS:
-            self.update(found)
-
-    def __missing__(self, unit: str) -> bytes:
-        return self.passing[unit]
-
-
-class IdEncoder:
-    """Encodes texts with the tokenizers library, remembering the ids of each word it has met."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known = KnownWords()
-        self.marks = dict(zip(",.", self._each([",", "."])))
-        # Tokens that begin with a space or a newline, as byte-level vocabularies write them.
-        self.begins = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
-
-    def _each(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 2_000):
-            for encoding in self.tokenizer.encode_batch(texts[at : at + 2_000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype="<u4").tobytes()
-
-    def _words(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of units, encoded many at a time: white space only ever begins a unit, so the
-        tokens that begin with it tell the units apart."""
-        alone = [u for u in units if u[:1] == "\r" or not u.strip("\n")]
-        yield from zip(alone, self._each([unit_text(u) for u in alone]))
-        joined = [u for u in units if u[:1] != "\r" and u.strip("\n")]
-        for at in range(0, len(joined), 2_000):
-            part = joined[at : at + 2_000]
-            ids = np.array(self.tokenizer.encode("".join(map(unit_text, part)), add_special_tokens=False).ids, dtype="<u4")
-            edges = [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), len(ids) * 4]
-            raw = ids.tobytes()
-            yield from zip(part, (raw[a:b] for a, b in zip(edges, edges[1:])), strict=True)
-
-    def _learn(self, units: set[str]) -> None:
-        """Learn new units. A comma or full stop after a letter is always encoded on its own, so
-        such a unit is put together from its word and the mark."""
-        marked = {u for u in units if u[-1:] in self.marks and u[-2:-1].isalpha()}
-        new = [u for u in (units - marked) | {u[:-1] for u in marked} if u not in self.known]
-        found = dict(self._words(new))
-        for unit in marked:
-            word = unit[:-1]
-            found[unit] = (found[word] if word in found else self.known[word]) + self.marks[unit[-1]]
-        self.known.learn(found)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [simple_units(t) for t in texts]
-        self._learn({u for u in set().union(*(u for u in cut if u)) if u not in self.known})
-        find = self.known.__getitem__
-        other = self._each([t for t, u in zip(texts, cut) if u is None])
-        return [next(other) if units is None else b"".join(map(find, units)) for units in cut]
-
-
-@lru_cache(maxsize=1)
-def id_encoder(path: str) -> IdEncoder:
-    """The encoder of this Python worker, shared by the tasks it runs one after another."""
-    return IdEncoder(path)
-
-
 def _shard_row(part: int, first: int, docs: list[tuple[int | None, bytes]], plane_kind: str) -> dict:
     ids = np.frombuffer(b"".join(raw for _, raw in docs), dtype="<u4")
     blocks = [
@@ -165,10 +87,10 @@ def write_id_store(docs: DataFrame, tokenizer: str, path: str, plane_kind: str =
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first, held, size = id_encoder(tokenizer), TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
-                some = batch.slice(at, TEXTS_AT_A_TIME)
-                for doc_id, raw in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
-                    held.append((doc_id, raw + end))
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for encoded in encoder.encode(batch["text"]):
+                for raw in encoded:
+                    held.append((next(doc_ids), raw + end))
                     size += len(raw) // 4 + 1
                     if size >= SHARD_IDS:
                         yield pa.RecordBatch.from_pylist([_shard_row(part, first, held, plane_kind)], _STORE)

@@ -11,12 +11,12 @@ from tokenizers import Tokenizer
 from dealscope.llm.id_store import pack_block, store_and_read_back, unpack_block
 from dealscope.llm.token_counts import count_tokens
 
-PIECES = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "<|endoftext|>", "é,", "中文", "😀.", "12,", "!!!", "aaaa", "\x00"]
+PIECES = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "<|endoftext|>", "é,", "中文", "😀.", "12,", "!!!", "aaaa", "\x00", "\r", "\n\n", "b."]
 
 
 def odd_texts():
     rng = random.Random(5)
-    texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
     return [None, "", "word " * 5000, "a" * 30000, *texts]
 
 
