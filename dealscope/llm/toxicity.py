@@ -157,7 +157,7 @@ def count_spellings(labelled: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[int, Counter] = {0: Counter(), 1: Counter()}
 
-        def grams() -> pd.DataFrame:
+        def grams() -> Iterator[pd.DataFrame]:
             found: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for label, counts in words.items():
                 for word, n in counts.items():
@@ -165,14 +165,16 @@ def count_spellings(labelled: DataFrame) -> DataFrame:
                         found[label][gram] += n
                 counts.clear()
             keys = list(found[0].keys() | found[1].keys())
-            return pd.DataFrame({"gram": keys, "toxic": [found[1][k] for k in keys], "ordinary": [found[0][k] for k in keys]})
+            # Many tasks hold no labelled document; a table without rows has no type for its texts.
+            if keys:
+                yield pd.DataFrame({"gram": keys, "toxic": [found[1][k] for k in keys], "ordinary": [found[0][k] for k in keys]})
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words[int(toxic)].update(words_of(text))
             if len(words[0]) + len(words[1]) > MAX_HELD_GRAMS:
-                yield grams()
-        yield grams()
+                yield from grams()
+        yield from grams()
 
     counted = labelled.select("text", "toxic").mapInPandas(count, "gram string, toxic long, ordinary long")
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
