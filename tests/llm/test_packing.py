@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from dealscope.llm import packing
-from dealscope.llm.packing import fullest, pack_documents
+from dealscope.llm.packing import Piece, fullest, pack_documents, packed
 
 
 def test_fullest_choice_matches_brute_force():
@@ -26,8 +26,7 @@ def test_fullest_choice_matches_brute_force():
         assert sum(n * many for n, many in used.items()) == max(s for s in sums if s <= capacity)
 
 
-def test_every_id_lies_in_one_piece_and_sequences_are_full(documents, vocabulary, tmp_path, monkeypatch):
-    monkeypatch.setattr(packing, "WAITING_PIECES", 40)
+def test_every_id_lies_in_one_piece_and_sequences_are_full(documents, vocabulary, tmp_path):
     rng = random.Random(2)
     texts = [None, "", *[" ".join(rng.choice(["word", "é", "12", "\n\n"]) for _ in range(rng.choice([0, 1, 30, 60, 900]))) for _ in range(400)]]
     rows = pack_documents(documents(texts).repartition(3), vocabulary, str(tmp_path / "packed"), capacity=128).collect()
@@ -50,5 +49,13 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(documents, vocabulary
     assert short <= 3 * 7
 
 
+def test_sequences_are_filled_while_pieces_still_arrive(monkeypatch):
+    monkeypatch.setattr(packing, "WAITING_PIECES", 40)
+    rng = random.Random(3)
+    sizes = [rng.choice([1, 3, rng.randint(1, 200)]) for _ in range(2000)]
+    found = [[len(p.ids) // 4 for p in pieces] for pieces in packed((Piece(i, 0, bytes(4 * n), n) for i, n in enumerate(sizes)), 64)]
+    assert sum(map(sum, found)) == sum(sizes) and sum(sum(f) < 64 for f in found) <= 6
+
+
 def test_an_empty_table_gives_no_piece(documents, vocabulary, tmp_path):
     assert pack_documents(documents([]), vocabulary, str(tmp_path / "packed")).count() == 0
