@@ -97,12 +97,34 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= min_percent * union).select("a", "b")
 
 
+def size_band(n: np.ndarray) -> np.ndarray:
+    """Sizes of sets in bands, each about a tenth wide."""
+    return np.floor(np.log(n) / np.log(1.1)).astype(np.int64)
+
+
+def meeting_places(sizes: np.ndarray, places: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where sets meet smaller ones: for each shingle at one of ``places`` in a set of one of
+    ``sizes``, its row again for every band of sizes that may overlap enough, and that band.
+
+    Shingles before a set's first common one are lost to the overlap. So the later that one
+    comes, the smaller the other set has to be.
+    """
+    least = -(-min_percent * sizes // 100)
+    most = np.minimum(sizes, ((100 + min_percent) * (sizes - places) - min_percent * sizes) // min_percent)
+    rows = np.flatnonzero(most >= least)
+    low, high = size_band(least[rows]), size_band(most[rows])
+    again = high - low + 1
+    step = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
+    return np.repeat(rows, again), np.repeat(low, again) + step, again
+
+
 def rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     """The rarest shingles of each set, by which all sets that overlap enough meet.
 
-    Of two sets whose overlap is ``min_percent`` of their union, the smaller has one of the
-    shingles marked ``short`` among the ``shingle`` rows of the larger. This holds for any
-    order that all sets have in common; beginning with the rarest gives the fewest pairs.
+    The first shingle that two sets have in common, in any order that all sets share, comes
+    early in both if they overlap enough. Each set waits for larger ones at its own ``band``
+    of sizes (``waits``) and visits the bands of smaller ones. ``place`` counts the shingles
+    before. Beginning with the rarest gives the fewest pairs.
     """
     counter = F.explode(F.transform("shingles", lambda s: F.pmod(s, F.lit(COUNTERS)).cast("int")))
     path = new_run_dir(sets.sparkSession, "counters")
@@ -119,20 +141,25 @@ def rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
         for batch in batches:
             found = []
             for shingles in batch["shingles"]:
-                n = len(shingles)
-                # All but the least overlap with a larger set, and with a smaller one.
-                short, long = n + 1 + -2 * min_percent * n // (100 + min_percent), n + 1 + -min_percent * n // 100
-                found.append((shingles[np.lexsort((shingles, seen[shingles % COUNTERS]))[:long]], short))
-            sizes = [len(s) for s, _ in found]
+                reach = len(shingles) + 1 + -min_percent * len(shingles) // 100
+                found.append(shingles[np.lexsort((shingles, seen[shingles % COUNTERS]))[:reach]])
+            if not found:
+                continue
+            taken = np.array([len(f) for f in found])
+            at = np.repeat(np.arange(len(found)), taken)
+            place = np.arange(len(at)) - np.repeat(np.cumsum(taken) - taken, taken)
+            n = np.array([len(s) for s in batch["shingles"]])[at]
+            waits = np.flatnonzero((100 + min_percent) * (n - place) >= 2 * min_percent * n)
+            visits, band, _ = meeting_places(n, place, min_percent)
+            rows = np.concatenate([waits, visits])
             yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "root": np.repeat(batch["root"].to_numpy(), sizes),
-                "n": np.repeat([len(s) for s in batch["shingles"]], sizes),
-                "shingle": np.concatenate([s for s, _ in found]) if found else np.empty(0, dtype=np.int64),
-                "short": np.concatenate([np.arange(len(s)) < short for s, short in found]) if found else np.empty(0, dtype=bool),
+                "doc_id": batch["doc_id"].to_numpy()[at[rows]], "root": batch["root"].to_numpy()[at[rows]], "n": n[rows],
+                "shingle": np.concatenate(found)[rows], "place": place[rows], "band": np.concatenate([size_band(n[waits]), band]),
+                "waits": np.arange(len(rows)) < len(waits),
             })
 
-    return sets.select("doc_id", "root", "shingles").mapInPandas(rarest, "doc_id long, root long, n long, shingle long, short boolean")
+    schema = "doc_id long, root long, n long, shingle long, place long, band long, waits boolean"
+    return sets.select("doc_id", "root", "shingles").mapInPandas(rarest, schema)
 
 
 def pairs_apart(keys: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -146,15 +173,18 @@ def pairs_apart(keys: DataFrame, roots: DataFrame, sets: DataFrame, min_percent:
     members = sets.join(spark.read.parquet(f"{path}/members"), "doc_id")
     rarest_shingles(members, min_percent).write.parquet(f"{path}/shingles")
     entries = spark.read.parquet(f"{path}/shingles")
-    # A shingle's largest component need not be paired with itself, only with the others.
-    main = entries.groupBy("shingle", "root").count().groupBy("shingle")
+    # The largest component at a meeting place need not be paired with itself, only with the others.
+    meet = ["shingle", "band"]
+    main = entries.groupBy(*meet, "root").count().groupBy(*meet)
     main = main.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    entries = entries.join(main.select("shingle", "main"), "shingle")
-    x, y = entries.where(F.col("root") != F.col("main")).alias("x"), entries.alias("y")
-    small_x = F.expr("x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id")
-    near = F.expr(f"100 * least(x.n, y.n) >= {min_percent} * greatest(x.n, y.n)")
-    meet = near & F.when(small_x, F.col("x.short")).otherwise(F.col("y.short"))
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & meet)
+    entries = entries.join(main.select(*meet, "main"), meet)
+    smaller, larger = entries.where("waits").alias("x"), entries.where("NOT waits").alias("y")
+    near = F.expr(
+        "x.root != y.root AND (x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id) "
+        f"AND {100 + min_percent} * least(x.n - x.place, y.n - y.place) >= {min_percent} * (x.n + y.n)"
+    )
+    same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & near
+    pairs = smaller.where("root != main").join(larger, same).union(smaller.where("root = main").join(larger.where("root != main"), same))
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
