@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealscope.llm.bit_table import bit_table, holds
 from dealscope.llm.shingles import inverse_powers, mix, powers, slices
 from dealscope.llm.tables import read_table
 from dealscope.session import new_run_dir
@@ -33,7 +34,6 @@ COUNTED_BEFORE = 3
 BYTES_AT_A_TIME = 4_000_000
 # Fingerprints that a task gathers before it counts them.
 HELD = 8_000_000
-TABLE_BITS = 1 << 26
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -94,11 +94,6 @@ class Words:
         return number
 
 
-def holds(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints & np.uint64(TABLE_BITS - 1)
-    return table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[int | None], list[str]]]:
     """The words of a few texts at a time, with the ids and languages of their documents."""
     for batch in batches:
@@ -129,15 +124,6 @@ def count_runs(n: int, tables: list[np.ndarray]) -> Callable:
     return count
 
 
-def bit_table(frequent: DataFrame) -> np.ndarray:
-    """One bit for every fingerprint; at most TABLE_BITS / 64 rows reach the driver."""
-    slot = F.col("fingerprint").bitwiseAND(F.lit(TABLE_BITS - 1)).alias("slot")
-    rows = frequent.select(slot).groupBy(F.expr("slot DIV 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toPandas()
-    table = np.zeros(TABLE_BITS // 64, dtype=np.int64)
-    table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
 def read_phrases(tables: list[np.ndarray], longest: int) -> Callable:
     """A function over batches: phrases that may be frequent, as text, with their occurrences and
     a document that holds one. An empty phrase counts all words of a language."""
@@ -188,7 +174,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     for n in range(1, min(COUNTED_BEFORE, longest) + 1):
         counts = texts.mapInArrow(count_runs(n, tables), "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
         counts.where(F.col("n") >= min_count).select("fingerprint").write.parquet(f"{path}/{n}")
-        tables.append(bit_table(spark.read.parquet(f"{path}/{n}")))
+        tables.append(bit_table(spark.read.parquet(f"{path}/{n}"), "fingerprint"))
     read = texts.mapInArrow(read_phrases(tables, longest), "lang string, phrase string, n_words int, n long, doc_id long")
     counts = read.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
     counts.where((F.col("n") >= min_count) | (F.col("n_words") == 0)).write.parquet(f"{path}/frequent")
