@@ -3,7 +3,8 @@
 Benchmark items are grouped by size, each group up to twice as large as the one before. A
 document is read as overlapping windows twice as long as the items of a group, so an item
 that lies in a document makes up a good part of some window. A window and an item that
-share any of their MinHash values are a candidate. For candidates, the share of the item's
+share any of their MinHash values are a candidate. Items of few shingles are candidates
+wherever a document holds one of these. For candidates, the share of the item's
 word shingles found anywhere in the document is counted exactly.
 """
 
@@ -24,6 +25,8 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 HASHES = 64
 SMALLEST_GROUP = 32
+# Items of fewer shingles are too small a part of any window: each of their shingles is looked up.
+FEW_SHINGLES = 16
 # Items that are searched in one pass over the documents; more items take more passes.
 ITEMS_AT_A_TIME = 50_000
 LEAKS = "array<struct<item_id: long, containment: double>>"
@@ -64,7 +67,13 @@ class ContainmentIndex:
         long_enough = [len((text or "").split()) >= SHINGLE_WORDS for _, text in items]
         self.items = [(item_id, s) for (item_id, _), s, full in zip(items, sets, long_enough) if full and len(s)]
         groups: dict[int, SizeGroup] = {}
+        few = [at for at, (_, shingles) in enumerate(self.items) if len(shingles) < FEW_SHINGLES]
+        found = np.concatenate([np.empty(0, dtype=np.uint64), *(self.items[at][1] for at in few)])
+        order = np.argsort(found, kind="stable")
+        self.few = found[order], np.repeat(few, [len(self.items[at][1]) for at in few]).astype(np.int64)[order]
         for at, (_, shingles) in enumerate(self.items):
+            if len(shingles) < FEW_SHINGLES:
+                continue
             doublings = max(0, int(np.ceil(np.log2(len(shingles) / SMALLEST_GROUP))))
             group = groups.setdefault(doublings, SizeGroup(doublings))
             group.items.append(at)
@@ -73,11 +82,12 @@ class ContainmentIndex:
         self.groups = {doublings: group.tables() for doublings, group in sorted(groups.items())}
 
     def candidates(self, shingles: np.ndarray, counts: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a document (its place in ``counts``) and an item that share a MinHash value."""
-        found: set[tuple[int, int]] = set()
+        """Pairs of a document (its place in ``counts``) and an item that share a MinHash value, or
+        a shingle of an item that has few."""
+        ends = np.cumsum(counts)
+        found = self.with_few_shingles(shingles, ends)
         if not len(shingles) or not self.groups:
             return found
-        ends = np.cumsum(counts)
         blocks = np.concatenate([np.arange(e - n, e, SMALLEST_GROUP) for e, n in zip(ends, counts)])
         owner = np.searchsorted(ends, blocks, side="right")
         last_of_owner = np.searchsorted(owner, owner, side="right") - 1
@@ -95,6 +105,16 @@ class ContainmentIndex:
                     found.update((int(owner[at]), int(item)) for item in items[low:high])
         return found
 
+    def with_few_shingles(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of a document and an item of few shingles that have one in common."""
+        values, items = self.few
+        low = np.searchsorted(values, shingles)
+        hits = np.flatnonzero(values[np.minimum(low, len(values) - 1)] == shingles) if len(values) else np.empty(0, dtype=np.int64)
+        many = np.searchsorted(values, shingles[hits], side="right") - low[hits]
+        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low[hits], many)
+        docs = np.repeat(np.searchsorted(ends, hits, side="right"), many)
+        return set(zip(docs.tolist(), items[place].tolist()))
+
     def search(self, texts: list[str], min_containment: float) -> list[list[dict]]:
         """Per text the items it contains, with the share of their shingles that it holds."""
         out: list[list[dict]] = []

@@ -77,6 +77,9 @@ def mixing_plan(docs: DataFrame, max_epochs: float, entropy: float | None, budge
     # Without a budget, take the smallest one for which every document is used.
     scale = budget_words / norm if budget_words is not None else total * (least or 1.0)
     epochs = F.round(F.lit(float(scale)) * power / F.col("source_words"), 9)
+    if entropy is None:
+        # Rounded shares may leave a source a little above the limit, which would copy some documents once more.
+        epochs = F.least(epochs, F.lit(max_epochs * scale / (total * (least or 1.0))))
     sources = sources.select(
         "mix_source", epochs.alias("epochs"), "source_words", F.ceil(F.col("source_words") / BLOCK_WORDS).alias("n_blocks")
     )
@@ -113,7 +116,8 @@ def mix_sources(
 
     A null source is the source with an empty name, and a text without words weighs one
     word. Without ``budget_words`` every document is used at least once; with it, sources
-    may end before their first epoch does. Rows that share a ``doc_id`` stay together.
+    may end before their first epoch does. Unless an ``entropy`` is asked for, no document is
+    copied more than ``max_epochs`` times as often as those used least, rounded up. Rows that share a ``doc_id`` stay together.
     """
     plan = mixing_plan(docs, max_epochs, entropy, budget_words)
     names = plan.select("mix_source", "n_blocks").distinct()

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from dealscope.llm import repeated_text
-from dealscope.llm.decontamination import drop_leaks, find_leaks
+from dealscope.llm.decontamination import ContainmentIndex, drop_leaks, find_leaks
 from dealscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
@@ -106,3 +106,36 @@ def test_benchmark_items_are_found_inside_long_documents(spark, documents):
     assert found == [(i, i) for i in range(len(items))]
     assert sorted(r.doc_id for r in drop_leaks(documents(texts), benchmark).collect()) == [5, 6, 7, 8]
     assert find_leaks(documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_items_of_few_words_are_always_found():
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    for _ in range(20):
+        items = [prose(rng.randint(5, 24)) for _ in range(40)]
+        index = ContainmentIndex([*enumerate(items), (99, items[0])])
+        found = index.search([f"{prose(300)} {item} {prose(300)}" for item in items] + ["", prose(600)], 0.8)
+        assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[0, 99], *([i] for i in range(1, 40)), [], []]
+
+
+def test_leaks_match_brute_force(spark, documents):
+    rng = random.Random(8)
+    words = lambda n: [rng.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(n)]
+    items = [words(rng.choice([4, 5, 6, 9, 30, 70])) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        text = words(rng.randint(0, 400))
+        for item in rng.choices(items, k=2):
+            text += item[: rng.choice([len(item), len(item) - 1, len(item) // 2])] + words(20)
+        texts.append(text)
+    shingles = lambda t: {tuple(t[i : i + 5]) for i in range(len(t) - 4)}
+    expected = []
+    for i, text in enumerate(texts):
+        held = shingles(text)
+        for j, item in enumerate(items):
+            wanted = shingles(item)
+            if wanted and 5 * len(wanted & held) >= 4 * len(wanted):
+                expected.append((i, j, round(len(wanted & held) / len(wanted), 9)))
+    benchmark = spark.createDataFrame([(j, " ".join(item)) for j, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents([" ".join(t) for t in texts]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.containment, 9)) for r in found) == expected
