@@ -1,9 +1,10 @@
 """Main text of web pages by the maximum-scoring subsequence of words and tags.
 
 A page is a sequence of words and tags. A word scores its log odds of being article text,
-given the elements it stands in; a tag scores a cost. One linear scan finds the contiguous
-region with the highest sum. The weights come from labelled pages: those that mark their
-article themselves, from which the marked region is known.
+given the element it stands in, how much of that is links, and the names of the elements
+around it; a tag scores a cost. One linear scan finds the contiguous region with the highest
+sum. The weights come from labelled pages: those that mark their article themselves, from
+which the marked region is known. Where a page has such a mark, it counts more than the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,54 +42,87 @@ INLINE = {
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 # Smallest gain of a word and cost of a tag, in nats, so that words always add and tags always take.
 LEAST_SCORE = 0.02
+# Score of a word inside the article that its page marks, and, negative, of one outside.
+MARKED_SCORE = 10.0
+# What a single name around a word can add to its score at most.
+NAME_SCORE = 2.0
+# Names that say what an element comes with or without, not what it is.
+DESCRIBING = ("has-", "no-", "with-", "without-", "show-", "hide-")
+
+
+class Step(NamedTuple):
+    """A tag that opens or closes a block, or a block of text. ``features`` is the element it
+    stands in, with its share of links, and the names around it; ``marked`` tells whether it
+    lies in an element that the page marks as its article, and ``beside`` numbers the elements
+    around it whose names say that they are no part of one."""
+
+    features: tuple[str, ...]
+    text: str
+    n_words: int
+    marked: bool
+    beside: tuple[int, ...] = ()
 
 
 class PageReader(HTMLParser):
-    """Turns a page into steps ``(tag, text, n_words, marked)``: a tag that opens or closes
-    a block, or a block of text with the element it stands in. ``marked`` tells whether the
-    step lies in an element that the page itself marks as its article."""
+    """Turns a page into steps."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
-        self.steps: list[tuple[str, str, int, bool]] = []
+        # Of each open element its tag, its kind, its names and its number.
+        self.open: list[tuple[str, str, tuple[str, ...], int]] = []
+        self.steps: list[Step] = []
         self.pieces: list[str] = []
+        self.linked = self.numbered = 0
+        # Number of the first element that marks an article.
+        self.first_mark = math.inf
 
-    def _state(self) -> tuple[bool, bool]:
-        kinds = {kind for _, kind in self.open}
-        return "hidden" in kinds or "aside" in kinds, "article" in kinds
+    def _hidden(self) -> bool:
+        return any(kind == "hidden" for _, kind, *_ in self.open)
+
+    def _marked(self) -> bool:
+        return any(kind == "article" for _, kind, *_ in self.open)
 
     def _end_block(self) -> None:
-        words = "".join(self.pieces).split()
+        text = "".join(self.pieces)
+        words, links = text.split(), self.linked
         self.pieces.clear()
+        self.linked = 0
         if words:
-            within = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "body")
-            self.steps.append((within, " ".join(words), len(words), self._state()[1]))
+            within = next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "body")
+            share = "links" if 2 * links > len(text) else "text"
+            names = dict.fromkeys(name for *_, names, _ in self.open for name in names)
+            beside = tuple(number for _, kind, _, number in self.open if kind == "beside")
+            self.steps.append(Step((f"{within} {share}", *names), " ".join(words), len(words), self._marked(), beside))
 
     def _step(self, tag: str) -> None:
-        self.steps.append((tag, "", 0, self._state()[1]))
+        self.steps.append(Step((tag,), "", 0, self._marked()))
 
-    def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        if tag in HIDDEN:
+    def _kind(self, tag: str, attrs: list[tuple[str, str | None]], names: tuple[str, ...]) -> str:
+        if tag in HIDDEN or tag in ASIDE:
+            return "hidden"
+        if any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs):
             return "hidden"
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in value.lower().replace("_", "-").split()}
-        named = names & ASIDE_NAMES or {part for n in names for part in n.split("-")} & ASIDE_NAMES
-        hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
-        if tag not in ARTICLE | {"html", "body"} and (tag in ASIDE or named or hidden):
-            return "aside"
-        return "article" if tag in ARTICLE or "main" in names else ""
+        if tag in ARTICLE or "main" in names:
+            return "article"
+        telling = [name for name in names if not name.startswith(DESCRIBING)]
+        named = any(name in ASIDE_NAMES or not ASIDE_NAMES.isdisjoint(name.split("-")) for name in telling)
+        return "beside" if named and tag not in ("html", "body") else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        kind = self._kind(tag, attrs)
+        names = tuple(n for key, value in attrs if key in ("class", "id", "role") and value for n in value.lower().replace("_", "-").split())
+        kind = self._kind(tag, attrs, names)
+        self.numbered += 1
+        if kind == "article":
+            self.first_mark = min(self.first_mark, self.numbered)
         if tag in INLINE and not kind:
             if tag not in VOID:
-                self.open.append((tag, kind))
+                self.open.append((tag, kind, names, self.numbered))
             return
         self._end_block()
         if tag in SELF_CLOSING:
             self._close(tag, until={"ul", "ol", "table", "div", "article", "main", "section", "dl"})
         if tag not in VOID:
-            self.open.append((tag, kind))
+            self.open.append((tag, kind, names, self.numbered))
         self._step(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,28 +137,42 @@ class PageReader(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE and not any(kind for name, kind in self.open if name == tag):
-            self._close(tag, until={name for name, _ in self.open if name not in INLINE})
+        if tag in INLINE and not any(kind for name, kind, *_ in self.open if name == tag):
+            self._close(tag, until={name for name, *_ in self.open if name not in INLINE})
             return
         self._end_block()
         self._step(tag)
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if not self._hidden():
             self.pieces.append(data)
+            if any(tag == "a" for tag, *_ in self.open):
+                self.linked += len(data)
 
 
-def page_steps(html: str) -> list[tuple[str, str, int, bool]]:
+def page_steps(html: str) -> list[Step]:
+    """The steps of a page, without texts that stand beside the article by the names around them.
+
+    An element that holds the marked article or most of the page's words is no such thing,
+    whatever its name.
+    """
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader._end_block()
-    return reader.steps
+    words, wrappers = Counter(), set()
+    for step in reader.steps:
+        words.update(dict.fromkeys(step.beside, step.n_words))
+        if step.marked and step.n_words:
+            wrappers.update(n for n in step.beside if n < reader.first_mark)
+    total = sum(step.n_words for step in reader.steps)
+    wrappers.update(number for number, n in words.items() if 2 * n > total)
+    return [step for step in reader.steps if wrappers.issuperset(step.beside)]
 
 
 def fit_weights(pages: Iterable[str]) -> dict[tuple[str, str], float]:
-    """Log odds, per element, of its words and its tags to lie in the marked article.
+    """Log odds, per feature, of its words and its tags to lie in the marked article.
 
     Pages that mark no article teach nothing. Add-one smoothing keeps unseen elements at
     the overall odds, under the keys ``("word", "")`` and ``("tag", "")``.
@@ -131,30 +180,48 @@ def fit_weights(pages: Iterable[str]) -> dict[tuple[str, str], float]:
     seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for html in pages:
         steps = page_steps(html)
-        if any(marked for *_, marked in steps):
-            for tag, _, n_words, marked in steps:
-                kind, n = ("word", n_words) if n_words else ("tag", 1)
-                seen[marked][kind, tag] += n
-                seen[marked][kind, ""] += n
+        if any(step.marked for step in steps):
+            for step in steps:
+                kind, n = ("word", step.n_words) if step.n_words else ("tag", 1)
+                for feature in ("", *step.features):
+                    seen[step.marked][kind, feature] += n
     keys = {("word", ""), ("tag", ""), *seen[True], *seen[False]}
     return {key: math.log((seen[True][key] + 1) / (seen[False][key] + 1)) for key in keys}
 
 
+def score(step: Step, weights: dict[tuple[str, str], float], has_mark: bool) -> float:
+    """What a block of text adds to a region, or, below zero, what a tag takes from it."""
+    element, *names = step.features
+    if not step.n_words:
+        return -LEAST_SCORE if has_mark else min(weights.get(("tag", element), weights["tag", ""]), 0.0) - LEAST_SCORE
+    if has_mark:
+        return step.n_words * (MARKED_SCORE if step.marked else -MARKED_SCORE)
+    odds = weights.get(("word", element), weights["word", ""])
+    # Names count by how far their words differ from all words of the labelled pages.
+    around = (weights["word", name] - weights["word", ""] for name in names if ("word", name) in weights)
+    odds += sum(max(-NAME_SCORE, min(NAME_SCORE, gain)) for gain in around)
+    return step.n_words * (odds if abs(odds) > LEAST_SCORE else LEAST_SCORE)
+
+
 def main_text(html: str | None, weights: dict[tuple[str, str], float]) -> str:
     """Text of the contiguous region of a page with the highest total score."""
     steps = page_steps(html or "")
-    if any(marked and n for _, _, n, marked in steps):
-        steps = [s if s[3] or not s[2] else (s[0], "", 0, False) for s in steps]
-    total, start, best, span = 0.0, 0, 0.0, (0, 0)
-    for i, (tag, _, n_words, _) in enumerate(steps):
-        kind = "word" if n_words else "tag"
-        odds = weights.get((kind, tag), weights[kind, ""])
-        total += n_words * max(odds, LEAST_SCORE) if n_words else min(odds, 0.0) - LEAST_SCORE
+    has_mark = any(step.marked and step.n_words for step in steps)
+    total, start, best, span, tags = 0.0, 0, 0.0, (0, 0), set()
+    for i, step in enumerate(steps):
+        # Between two texts each kind of tag costs once: empty elements are no distance.
+        if step.n_words:
+            tags.clear()
+        elif step.features in tags:
+            continue
+        else:
+            tags.add(step.features)
+        total += score(step, weights, has_mark)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
-    return " ".join(text for _, text, n_words, _ in steps[slice(*span)] if n_words)
+    return " ".join(step.text for step in steps[slice(*span)] if step.n_words)
 
 
 def extract_main_text(pages: DataFrame, max_labelled: int = MAX_LABELLED_PAGES) -> DataFrame:
