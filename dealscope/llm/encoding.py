@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 
 from dealscope.llm.pretokens import END_OF_TEXT, unit_text
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 300_000
 # Text that is cut at a time, in bytes; a longer text stands alone.
-BYTES_AT_A_TIME = 16_000_000
+BYTES_AT_A_TIME = 8_000_000
 _MARKS = (",", ".")
 
 

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,14 +67,14 @@ class Words:
         prints = mix((self.sums[n:] - self.sums[:m]) * self.inverse[:m] + self.lang[:m] + np.uint64(n))
         return prints, self.piece[n - 1 :] == self.piece[:m]
 
-    def frequent(self, n: int, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def frequent(self, n: int, tables: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
         """Fingerprints of ``n`` words, and which of them may be frequent given the shorter ones."""
         prints, hope = self.runs(n)
         known = min(n, len(tables))
         if known == n:
-            return prints, hope & holds(tables[n - 1], prints)
+            return prints, hope & holds(tables[n - 1].value, prints)
         if known:
-            parts = holds(tables[known - 1], self.runs(known)[0])
+            parts = holds(tables[known - 1].value, self.runs(known)[0])
             for i in range(n - known + 1):
                 hope = hope & parts[i : i + len(hope)]
         return prints, hope
@@ -102,7 +103,7 @@ def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[in
             yield Words(texts[part], langs[part]), ids[part], langs[part]
 
 
-def count_runs(n: int, tables: list[np.ndarray]) -> Callable:
+def count_runs(n: int, tables: list[Broadcast]) -> Callable:
     """A function over batches: how often each fingerprint of ``n`` words that may be frequent occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def count_runs(n: int, tables: list[np.ndarray]) -> Callable:
     return count
 
 
-def read_phrases(tables: list[np.ndarray], longest: int) -> Callable:
+def read_phrases(tables: list[Broadcast], longest: int) -> Callable:
     """A function over batches: phrases that may be frequent, as text, with their occurrences and
     a document that holds one. An empty phrase counts all words of a language."""
 
