@@ -32,9 +32,9 @@ MIN_COUNT = 100
 TOP = 2_000
 # Phrases of more words than this are counted in the last pass, once all shorter ones are known.
 COUNTED_BEFORE = 3
-BYTES_AT_A_TIME = 4_000_000
+BYTES_AT_A_TIME = 1_000_000
 # Fingerprints that a task gathers before it counts them.
-HELD = 8_000_000
+HELD = 2_000_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.zeros(256, dtype=np.uint8)
