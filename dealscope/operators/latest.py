@@ -31,9 +31,17 @@ def latest_per_client(
 
 def latest_with_ties(df: DataFrame, keys: Sequence[str] = ("id",), order_col: str = "date_created") -> DataFrame:
     """Every row at its group's latest ``order_col``, ties all kept. Rows with a null key
-    are dropped."""
+    are dropped; a group without any ``order_col`` keeps all its rows.
+
+    The latest value is an aggregate, combined before the shuffle, and joined back on key and
+    value together: of a group that holds a large part of all rows, no task sees more than
+    the rows of one value."""
     keep = F.lit(True)
     for k in keys:
         keep = keep & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.filter(keep).withColumn("_rk", F.rank().over(w)).filter(F.col("_rk") == 1).drop("_rk")
+    rows = df.filter(keep)
+    newest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(order_col).alias("_newest"))
+    same = F.col(order_col).eqNullSafe(F.col("_newest"))
+    for k in keys:
+        same = same & (F.col(k) == F.col(f"_{k}"))
+    return rows.join(newest, same, "left_semi")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import checked_broadcast, new_run_dir
+
 
 def file_order(name: str) -> Column:
     """Sort key of a file name: the first number in it, then the name. Part 100000 of a
@@ -40,3 +42,23 @@ def number_rows(
     joined = ranked.join(offsets, keys, "inner")
     seq = F.col("_offset") + F.col("_rn") + F.lit(start - 1)
     return joined.withColumn(name, seq.cast("long")).drop("_block", "_rn", "_offset")
+
+
+def number_file_rows(rows: DataFrame, name: str = "seq") -> DataFrame:
+    """Add ``name``: consecutive numbers from 1 over the rows of some files, in the order of
+    ``file_order`` and then as they stand in each file.
+
+    ``rows`` comes straight from a reader that does not split files. It is read and parsed
+    once, into the shared folder; rows are then numbered from the count of each file alone,
+    without sorting them."""
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "file-rows")
+    tagged = rows.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_scan").alias("_first"))
+    # One row per file passes the window.
+    before = F.sum("_n").over(Window.orderBy(file_order("_file")).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    offsets = files.select("_file", (before - F.col("_first") + 1).alias("_offset"))
+    joined = stored.join(checked_broadcast(offsets), "_file")
+    return joined.withColumn(name, F.col("_scan") + F.col("_offset")).drop("_file", "_scan", "_offset")

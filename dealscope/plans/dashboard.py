@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope import vocabulary as V
@@ -45,7 +45,9 @@ def selection_views(analysis: DataFrame, recodes: DataFrame, windows: DataFrame,
     )
     if chosen is None:
         counts = clients.clients_by_funnel(open_rows)
-        table = with_natural_position(counts, "stage_name").select(
+        # The largest funnel comes first; one row per funnel passes the window.
+        largest = F.row_number().over(Window.orderBy(F.desc("client_count"), "stage_name"))
+        table = counts.withColumn("position", largest).select(
             F.lit("client_table").alias("view"), F.lit(None).cast("int").alias("window_no"),
             F.col("stage_name").alias("label"), F.col("client_count").alias("value"), "position",
         )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope import schemas
 from dealscope import vocabulary as V
-from dealscope.operators.numbering import file_order, number_rows
+from dealscope.operators.numbering import number_file_rows
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -60,8 +60,7 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat export back: typed columns, ``deal_seq`` numbering rows from 1 in file
     order, and a null ``loss_reason`` (the layout has none)."""
     raw = spark.read.schema(schemas.FLAT_CSV).options(**_READ_OPTIONS).csv(path)
-    tagged = raw.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
-    numbered = number_rows(tagged, file_order("_file"), [F.col("_scan")], name="deal_seq")
+    numbered = number_file_rows(raw, "deal_seq")
     return numbered.select(
         "deal_seq",
         "stage_detail",
@@ -117,6 +116,5 @@ def write_report_csv(report: DataFrame, path: str, columns: list[str], headers:
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a saved report back with ``position``, its 1-based row order in the file."""
     raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
-    tagged = raw.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
-    numbered = number_rows(tagged, file_order("_file"), [F.col("_scan")], name="position")
-    return numbered.withColumn("position", F.col("position").cast("int")).drop("_file", "_scan")
+    numbered = number_file_rows(raw, "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
