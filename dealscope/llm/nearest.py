@@ -3,7 +3,8 @@
 Each vector is cut into two halves, and each half is quantised by its own codebook. A pair
 of centroids is a cell. For a query, cells are visited by the sum of the two halves'
 distances, taken in order from a heap, until they hold enough entries; those entries are
-then ranked by their exact distance. How many are enough depends on the data: it is measured
+then ranked by their exact distance. Entries are stored in blocks of neighbouring cells, and
+each query is joined to the blocks that hold its cells. How many entries are enough depends on the data: it is measured
 on a few queries whose true neighbours are found by comparing them with every entry.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,9 @@ CANDIDATES = 24_000
 MIN_RECALL = 0.95
 MEASURED_QUERIES = 100
 QUERY_STEP = 100
-QUERIES_AT_A_TIME = 1_000
+# Entries and queries that are compared at a time, so that a task's memory is bounded.
+BLOCK_ENTRIES = 4_096
+BLOCK_QUERIES = 500
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -61,12 +63,18 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """The two codebooks and, once the entries are counted, the size of each cell."""
+    """The two codebooks and, once the entries are counted, the size of each cell and where it ends."""
 
     def __init__(self, sample: np.ndarray, k: int = CENTROIDS):
         self.cut = (sample.shape[1] + 1) // 2
         self.books = [fit_codebook(half, k) for half in self._halves(sample)]
-        self.sizes: np.ndarray | None = None
+        self.sizes = np.zeros(len(self.books[0]) * len(self.books[1]), dtype=np.int64)
+        self.ends = self.sizes
+
+    def count_entries(self, sizes: dict[int, int]) -> None:
+        """Take over the number of entries of each cell that has any."""
+        self.sizes[list(sizes)] = list(sizes.values())
+        self.ends = self.sizes.cumsum()
 
     def _halves(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return points[:, : self.cut], points[:, self.cut :]
@@ -97,6 +105,16 @@ class MultiIndex:
     def probes(self, points: np.ndarray, wanted: int) -> list[list[int]]:
         return [self.visit(a, b, wanted) for a, b in zip(*self._distances(points))]
 
+    def blocks(self, cells: list[int]) -> dict[int, list[int]]:
+        """The blocks that hold entries of ``cells``, each with those cells. Cells lie one after the other
+        in blocks of BLOCK_ENTRIES entries; a large one spreads over several."""
+        found: dict[int, list[int]] = {}
+        for cell in cells:
+            end = int(self.ends[cell])
+            for block in range((end - int(self.sizes[cell])) // BLOCK_ENTRIES, (end - 1) // BLOCK_ENTRIES + 1):
+                found.setdefault(block, []).append(cell)
+        return found
+
 
 def search(
     vectors: DataFrame, queries: DataFrame, n_nearest: int = 10, candidates: int = CANDIDATES,
@@ -136,23 +154,50 @@ def search(
     rows.where(F.size("embedding") == size).select("vec_id", "embedding", cell_of("embedding").alias("cell")).sortWithinPartitions("cell").write.parquet(path)
     entries = spark.read.parquet(path)
     # At most centroids ** 2 rows.
-    index.sizes = np.zeros(len(index.books[0]) * len(index.books[1]), dtype=np.int64)
-    for row in entries.groupBy("cell").count().collect():
-        index.sizes[row["cell"]] = row["count"]
+    index.count_entries({row["cell"]: row["count"] for row in entries.groupBy("cell").count().collect()})
 
-    asked = usable_vectors(queries).where(F.size("embedding") == size)
+    stored = new_run_dir(spark, "vector-queries")
+    usable_vectors(queries).where(F.size("embedding") == size).write.parquet(stored)
+    asked = spark.read.parquet(stored)
     if candidates < index.sizes.sum():
         measured = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).collect()
         candidates = max(candidates, needed_candidates(index, entries, measured, n_nearest, min_recall))
-    asked = asked.toLocalIterator(prefetchPartitions=True)
-    found = new_run_dir(spark, "nearest")
-    spark.createDataFrame([], _FOUND).write.parquet(found)
-    while block := list(islice(asked, QUERIES_AT_A_TIME)):
-        near = entries.mapInPandas(nearest_in_cells(index, block, candidates, n_nearest), _FOUND)
-        near.write.mode("append").parquet(found)
+    pairs = entry_blocks(index, entries).join(query_blocks(index, asked, candidates), "block")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = spark.read.schema(_FOUND).parquet(found).withColumn("rank", rank).where(F.col("rank") <= n_nearest)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = pairs.mapInPandas(nearest_in_blocks(index, n_nearest), _FOUND).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= n_nearest).select("query_id", "rank", "vec_id", "score")
+
+
+def entry_blocks(index: MultiIndex, entries: DataFrame) -> DataFrame:
+    """One row per block of about BLOCK_ENTRIES entries: their ids, cells and vectors, end to end."""
+    places = [(cell, int(end - size), int(size)) for cell, (end, size) in enumerate(zip(index.ends, index.sizes)) if size]
+    # At most centroids ** 2 rows.
+    places = F.broadcast(entries.sparkSession.createDataFrame(places, "cell int, start long, size long"))
+    place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
+    rows = entries.join(places, "cell").withColumn("block", F.floor(place / BLOCK_ENTRIES))
+    rows = rows.groupBy("block").agg(F.collect_list(F.struct("vec_id", "cell", "embedding")).alias("e"))
+    return rows.select("block", F.col("e.vec_id").alias("vec_ids"), F.col("e.cell").alias("cells"), F.flatten("e.embedding").alias("vectors"))
+
+
+def query_blocks(index: MultiIndex, asked: DataFrame, candidates: int) -> DataFrame:
+    """For each block, the queries that visit it, about BLOCK_QUERIES to a row, with the cells they visit there."""
+
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                some = batch.iloc[at : at + 100]
+                probes = index.probes(np.stack(some["embedding"].to_numpy()), candidates)
+                rows = [(b, q, v, c) for q, v, p in zip(some["vec_id"], some["embedding"], probes) for b, c in index.blocks(p).items()]
+                yield pd.DataFrame(rows, columns=["block", "query_id", "embedding", "visited"])
+
+    parts = F.lit(asked.count() // BLOCK_QUERIES + 1)
+    rows = asked.select("vec_id", "embedding").mapInPandas(visits, "block long, query_id long, embedding array<double>, visited array<int>")
+    rows = rows.groupBy("block", F.pmod(F.xxhash64("query_id"), parts).alias("part"))
+    rows = rows.agg(F.collect_list(F.struct("query_id", "embedding", "visited")).alias("q"))
+    return rows.select(
+        "block", F.col("q.query_id").alias("query_ids"), F.flatten("q.embedding").alias("points"),
+        F.transform("q", lambda q: F.size(q["visited"])).alias("n_visited"), F.flatten("q.visited").alias("visited"),
+    )
 
 
 def needed_candidates(index: MultiIndex, entries: DataFrame, queries: list[Row], n_nearest: int, min_recall: float) -> int:
@@ -161,7 +206,7 @@ def needed_candidates(index: MultiIndex, entries: DataFrame, queries: list[Row],
         return 0
     everything = int(index.sizes.sum())
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    true = entries.mapInPandas(nearest_in_cells(index, queries, everything, n_nearest), _FOUND)
+    true = entries.mapInPandas(nearest_of_all(queries, n_nearest), _FOUND)
     true = true.withColumn("rank", rank).where(F.col("rank") <= n_nearest).select("query_id", "vec_id")
     # At most n_nearest rows per query.
     cells = entries.select("vec_id", "cell").join(F.broadcast(true), "vec_id").collect()
@@ -173,45 +218,47 @@ def needed_candidates(index: MultiIndex, entries: DataFrame, queries: list[Row],
     return int(np.quantile(needed, min_recall, method="higher")) if needed else 0
 
 
-def nearest_in_cells(index: MultiIndex, queries: list[Row], candidates: int, n_nearest: int):
-    """A function over batches of entries: each query's nearest among the batch's entries that
-    lie in the cells it visits."""
-    points = np.array([q.embedding for q in queries])
-    query_ids = np.array([q.vec_id for q in queries])
-    visitors: dict[int, list[int]] = {}
-    for i, cells in enumerate(index.probes(points, candidates)):
-        for cell in cells:
-            visitors.setdefault(cell, []).append(i)
+def nearest_in_blocks(index: MultiIndex, n_nearest: int):
+    """A function over joined blocks of entries and queries: each query's nearest among the
+    entries whose cells it visits."""
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                seen = np.zeros((len(row.query_ids), len(index.sizes)), dtype=bool)
+                seen[np.repeat(np.arange(len(row.query_ids)), row.n_visited), row.visited] = True
+                points, vectors = row.points.reshape(len(row.query_ids), -1), row.vectors.reshape(len(row.vec_ids), -1)
+                yield nearest_among(row.query_ids, points, row.vec_ids, vectors, seen[:, row.cells], n_nearest)
+
+    return nearest
+
+
+def nearest_of_all(queries: list[Row], n_nearest: int):
+    """A function over batches of entries: each query's nearest in the batch, whatever their cells."""
+    query_ids, points = np.array([q.vec_id for q in queries]), np.array([q.embedding for q in queries])
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = []
-            for cell, rows in batch.groupby("cell").indices.items():
-                if cell in visitors:
-                    asked = np.array(visitors[cell])
-                    near = np.stack(batch["embedding"].to_numpy()[rows])
-                    distance = squared_distances(points[asked], near)
-                    pairs.append((np.repeat(asked, len(rows)), np.tile(rows, len(asked)), distance.ravel()))
-            if not pairs:
-                continue
-            query, row, rough = (np.concatenate(part) for part in zip(*pairs))
-            vec_ids = batch["vec_id"].to_numpy()
-            other = vec_ids[row] != query_ids[query]
-            query, row, rough = query[other], row[other], rough[other]
-            order = np.lexsort((rough, query))
-            query, row, rough = query[order], row[order], rough[order]
-            # Rounding may swap near ties: measure exactly whatever is as near as the last one kept.
-            first = np.searchsorted(query, query)
-            last = np.minimum(first + n_nearest - 1, np.searchsorted(query, query, side="right") - 1)
-            kept = rough <= rough[last] + 1e-9 * (1 + np.abs(rough[last]))
-            query, row = query[kept], row[kept]
-            vectors = np.stack(batch["embedding"].to_numpy()[row]) if len(row) else np.empty((0, points.shape[1]))
-            score = np.sqrt(((points[query] - vectors) ** 2).sum(axis=1))
-            yield pd.DataFrame({"query_id": query_ids[query], "vec_id": vec_ids[row], "score": score})
+            if len(batch):
+                vectors = np.stack(batch["embedding"].to_numpy())
+                yield nearest_among(query_ids, points, batch["vec_id"].to_numpy(), vectors, True, n_nearest)
 
     return nearest
 
 
+def nearest_among(
+    query_ids: np.ndarray, points: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, seen: np.ndarray | bool, n_nearest: int
+) -> pd.DataFrame:
+    """The ``n_nearest`` vectors that each query sees, and those about as near as the last of them."""
+    rough = np.where(seen & (query_ids[:, None] != vec_ids), squared_distances(points, vectors), np.inf)
+    last = np.partition(rough, n_nearest - 1, axis=1)[:, n_nearest - 1] if len(vec_ids) > n_nearest else np.full(len(points), np.inf)
+    # Rounding may swap near ties: measure exactly whatever is as near as the last one kept.
+    last = last + 1e-9 * (1 + np.abs(last) + (points**2).sum(axis=1))
+    query, row = np.nonzero((rough <= last[:, None]) & (rough < np.inf))
+    score = np.sqrt(((points[query] - vectors[row]) ** 2).sum(axis=1))
+    return pd.DataFrame({"query_id": query_ids[query], "vec_id": vec_ids[row], "score": score})
+
+
 def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every stored vector whose id is divisible by QUERY_STEP."""
     vectors = read_table(spark, data_dir, "embeddings")
