@@ -83,15 +83,17 @@ def clients_in_multiple_funnels(open_rows: DataFrame) -> DataFrame:
 
 def top_clients_by_open_deals(open_rows: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` clients with the most open deals (ties by smaller id), ranked from 1,
-    with the funnel of each one's newest open deal."""
+    with the funnel of each one's newest open deal.
+
+    Deals are counted first; funnels are then looked up only among the deals of those ``k``
+    clients, so that no text goes through the aggregate over all clients."""
     owned_open = drop_ownerless(open_rows)
+    most = [F.col("open_deals").desc(), F.col("id").asc()]
+    top = owned_open.groupBy("id").agg(F.count(F.lit(1)).alias("open_deals")).orderBy(*most).limit(k)
     newest = F.min_by(F.col("stage_name"), F.struct(-F.unix_date("day"), F.col("export_pos")))
-    per_client = owned_open.groupBy("id").agg(
-        F.count(F.lit(1)).alias("open_deals"), newest.alias("newest_funnel")
-    )
-    top = per_client.orderBy(F.col("open_deals").desc(), F.col("id").asc()).limit(k)
-    ranked = with_position(top, [F.col("open_deals").desc(), F.col("id").asc()], name="rank")
-    return ranked.select("rank", "id", "open_deals", "newest_funnel")
+    # Spark knows from the limit how small this side is, and broadcasts it.
+    top = owned_open.join(top, "id").groupBy("id", "open_deals").agg(newest.alias("newest_funnel"))
+    return with_position(top, most, name="rank").select("rank", "id", "open_deals", "newest_funnel")
 
 
 def run_clients_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

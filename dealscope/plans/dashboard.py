@@ -25,12 +25,13 @@ from dealscope.session import new_run_dir
 from dealscope.sources import tables
 
 VIEW_COLUMNS = ("view", "window_no", "label", "value", "position")
+STORED_COLUMNS = ("export_pos", "stage_detail", "stage_name", "stage_status", "date_created", "day", "id", "type")
 
 
 def prepare_dashboard(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the analysis rows once and return the stored table."""
+    """Write the columns of the analysis rows that the views need once, and return the stored table."""
     path = os.path.join(out_dir, "analysis_rows")
-    prepare.analysis_rows(rows).write.mode("overwrite").parquet(path)
+    prepare.analysis_rows(rows).select(*STORED_COLUMNS).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

@@ -42,12 +42,14 @@ def extract_deals_from_pages(page_rows: DataFrame, out_dir: str) -> DataFrame:
     return _write_table(pages.normalised_page_deals(stored), os.path.join(out_dir, "deals"))
 
 
-def export_flat_deals_from_pages(page_rows: DataFrame, csv_path: str) -> DataFrame:
-    """Flatten crawled pages into the flat layout and write it as CSV (11 columns in
-    flat order, header, no index, overwriting); returns the flat rows with their page
-    and position."""
+def export_flat_deals_from_pages(page_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Flatten crawled pages once into the flat layout (``deals``) and write it as CSV
+    (``deals_csv``: 11 columns in flat order, header, no index, overwriting); returns the
+    stored flat rows with their page and position."""
     flat = pages.flat_page_deals(pages.with_deal_checks(pages.page_deals(page_rows)))
-    csv_exports.write_flat_csv(flat.withColumn("_order", F.struct("page_id", "position")), csv_path, "_order")
+    flat = _write_table(flat, os.path.join(out_dir, "deals"))
+    ordered = flat.withColumn("_order", F.struct("page_id", "position"))
+    csv_exports.write_flat_csv(ordered, os.path.join(out_dir, "deals_csv"), "_order")
     return flat
 
 
@@ -129,11 +131,11 @@ def save_status_stage_report(rows: DataFrame, path: str) -> DataFrame:
 def refresh_dashboard(rows: DataFrame, recodes: DataFrame, out_dir: str, today: date) -> DataFrame:
     """Normalise the export once, then write what the dashboard serves at start-up: the
     normalised deals, clients by funnel, the stage catalog, segment stage counts over
-    open deals and the daily leads. Returns the stored clients by funnel."""
+    open deals and the daily leads. All reports read the stored normalised deals. Returns
+    the stored clients by funnel."""
     spark = rows.sparkSession
-    prepared = _write_table(prepare.analysis_rows(rows), os.path.join(out_dir, "analysis_rows"))
-    _write_table(prepare.normalised_columns(prepared), os.path.join(out_dir, "normalised_deals"))
-    open_rows = prepared.filter(F.col("stage_status") == F.lit(V.STATUS_OPEN))
+    deals = _write_table(prepare.normalise_deals(rows), os.path.join(out_dir, "normalised_deals"))
+    open_rows = deals.withColumn("day", F.col("date_created")).filter(F.col("stage_status") == F.lit(V.STATUS_OPEN))
     line = exclude_label_prefixes(recode_stages(open_rows, recodes, "B"), V.HIDDEN_STAGE_PREFIXES)
     _write_table(series.stage_catalog(line), os.path.join(out_dir, "stage_catalog"))
     _write_table(clients.segment_stage_counts(open_rows), os.path.join(out_dir, "segment_stage_counts"))
@@ -169,8 +171,7 @@ def run_extract_deals_from_pages(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_export_flat_deals_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(new_run_dir(spark, "flat-export"), "deals_csv")
-    return export_flat_deals_from_pages(tables.deal_pages(spark, data_dir), out)
+    return export_flat_deals_from_pages(tables.deal_pages(spark, data_dir), new_run_dir(spark, "flat-export"))
 
 
 def run_snapshot_deals_json(spark: SparkSession, data_dir: str) -> DataFrame:
