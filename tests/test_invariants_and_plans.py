@@ -89,3 +89,18 @@ def test_selection_views_equal_their_reports(spark, tmp_path):
     overall = dashboard.selection_views(analysis, recodes, windows, None)
     funnels = {r.label for r in overall.filter(overall.view == "client_table").collect()}
     assert funnels == {r.stage_name for r in clients.run_clients_by_funnel(spark, data).collect()}
+
+
+def test_refreshed_tables_equal_their_reports(spark, tmp_path):
+    from dealscope.plans import jobs, series
+
+    data = sf_dir("odd")
+    jobs.refresh_dashboard(tables.deal_rows(spark, data), tables.stage_recodes(spark, data), str(tmp_path), series.DASHBOARD_TODAY)
+    reports = {
+        "normalised_deals": prepare.run_normalise_deals, "stage_catalog": series.run_stage_catalog,
+        "segment_stage_counts": clients.run_segment_stage_counts, "daily_leads": series.run_daily_leads,
+    }
+    for name, report in reports.items():
+        expected = report(spark, data)
+        stored = spark.read.parquet(str(tmp_path / name)).select(*expected.columns)
+        assert norm_rows(spark_rows(stored)) == norm_rows(spark_rows(expected)), name
