@@ -162,7 +162,8 @@ def search(
     if candidates < index.sizes.sum():
         measured = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).collect()
         candidates = max(candidates, needed_candidates(index, entries, measured, n_nearest, min_recall))
-    pairs = entry_blocks(index, entries).join(query_blocks(index, asked, candidates), "block")
+    # A query is copied to every block it visits, so this side is far larger than its file lets Spark guess: never broadcast it.
+    pairs = query_blocks(index, asked, candidates).join(entry_blocks(index, entries).hint("merge"), "block")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = pairs.mapInPandas(nearest_in_blocks(index, n_nearest), _FOUND).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= n_nearest).select("query_id", "rank", "vec_id", "score")
