@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from dealscope.llm import repeated_text
+from dealscope.llm import bwt, repeated_text
 from dealscope.llm.decontamination import ContainmentIndex, drop_leaks, find_leaks
 from dealscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
@@ -43,6 +44,20 @@ def test_repeated_bytes_match_brute_force(documents, monkeypatch, most_variants)
     assert {r.doc_id: tuple(r)[1:] for r in found} == brute_force_repeats(texts)
 
 
+@pytest.mark.parametrize("most_codes", [65_536, 300, 20])
+def test_merged_transforms_agree_in_exactly_the_depth_asked_for(monkeypatch, most_codes):
+    # Few codes make a merge take shorter steps.
+    monkeypatch.setattr(bwt, "_CODES", most_codes)
+    shards = [np.random.default_rng(seed).integers(97, 101, size=700).astype(np.uint8) for seed in range(3)]
+    shards[2][100:400] = shards[0][200:500]
+    found = bwt.repeated_strings(shards, 13)
+    circles = [np.concatenate([s, s[:13]]).tobytes() for s in shards]
+    strings = [c[i : i + 13] for c in circles for i in range(700)]
+    in_order = [strings[i] for i in found.order]
+    assert sorted(found.order.tolist()) == list(range(2100)) and in_order == sorted(strings)
+    assert (np.diff(found.block) > 0).tolist() == [a != b for a, b in zip(in_order, in_order[1:])]
+
+
 def brute_force_groups(texts, size):
     sets = []
     for text in texts:
