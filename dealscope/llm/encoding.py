@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from dealscope.llm.pretokens import END_OF_TEXT, unit_text
 
@@ -121,7 +123,18 @@ class IdEncoder:
             start = stop
 
 
-@lru_cache(maxsize=1)
-def id_encoder(path: str) -> IdEncoder:
-    """The encoder of this Python worker, shared by the tasks it runs one after another."""
-    return IdEncoder(path)
+class SharedEncoder:
+    """Builds the encoder of a tokenizer file once in each Python worker, when first asked."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def encoder(self) -> IdEncoder:
+        return IdEncoder(self.path)
+
+
+def shared_encoder(spark: SparkSession, path: str) -> Broadcast:
+    """An encoder for the tasks of one job. A worker's tasks share it with all that it remembers,
+    and Spark drops it from the worker with the first task of another job."""
+    return spark.sparkContext.broadcast(SharedEncoder(path))

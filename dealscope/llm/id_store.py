@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealscope.llm.encoding import id_encoder
+from dealscope.llm.encoding import shared_encoder
 from dealscope.llm.tables import read_table, tokenizer_path, whole_texts
 from dealscope.session import new_run_dir
 
@@ -83,9 +83,10 @@ def write_id_store(docs: DataFrame, tokenizer: str, path: str, plane_kind: str =
     if plane_kind not in PLANE_KINDS:
         raise ValueError(f"plane_kind must be one of {PLANE_KINDS}")
     end = np.array([END_ID], dtype="<u4").tobytes()
+    shared = shared_encoder(docs.sparkSession, tokenizer)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first, held, size = id_encoder(tokenizer), TaskContext.get().partitionId(), 0, [], 0
+        encoder, part, first, held, size = shared.value.encoder, TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for encoded in encoder.encode(batch["text"]):

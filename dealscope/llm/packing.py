@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.encoding import id_encoder
+from dealscope.llm.encoding import shared_encoder
 from dealscope.llm.tables import read_table, tokenizer_path, whole_texts
 from dealscope.session import new_run_dir
 
@@ -162,9 +162,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, path: str, capacity: int = S
     are packed each for itself, and other columns are ignored. An empty table gives no piece.
     """
     end = np.array([END_ID], dtype="<u4").tobytes()
+    shared = shared_encoder(docs.sparkSession, tokenizer)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = id_encoder(tokenizer)
+        encoder = shared.value.encoder
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for part in encoder.encode(batch["text"]):

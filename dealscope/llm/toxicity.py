@@ -17,10 +17,10 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,9 @@ THRESHOLD = 0.7
 MAX_BROADCAST_LABELS = 2_000_000
 MAX_CALIBRATION_DOCS = 5_000
 MAX_HELD_GRAMS = 1_000_000
-MAX_CACHED_WORDS = 500_000
+# Texts that are scored at a time, and words that are looked up at a time.
+TEXTS_AT_A_TIME = 1_000
+WORDS_AT_A_TIME = 20_000
 _WORD = re.compile(r"[^\W\d_]+")
 _PAD = "^" * (ORDER - 1)
 
@@ -61,20 +63,31 @@ def _keys(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.ascontiguousarray(letters).view(f"U{letters.shape[1]}").ravel(), return_inverse=True)
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each wanted text among sorted keys, 0 where it is missing, and which were found."""
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return np.where(found, values[at], 0.0), found
+
+
 class SpellingModels:
     """Log-likelihood ratios of words under the toxic and the ordinary model.
 
-    Both are kept as sorted arrays, which are small to build and to send; a worker turns
-    them into the dictionaries it looks words up in."""
+    Both are kept as sorted arrays and searched as such: every worker holds them, and
+    dictionaries of the same sequences would take several times their memory."""
 
     def __init__(self, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
         """``grams``: distinct letter sequences, with their occurrences in toxic and in ordinary documents."""
-        self.grams = np.asarray(grams, dtype=f"U{ORDER}")
+        grams = np.asarray(grams, dtype=f"U{ORDER}")
+        order = np.argsort(grams)
+        self.grams, toxic, ordinary = grams[order], np.asarray(toxic, dtype=float)[order], np.asarray(ordinary, dtype=float)[order]
         letters = self.grams.view("U1").reshape(-1, ORDER)
         shared = self._shared_probability(letters)
         self.contexts, at = _keys(letters[:, :-1])
-        p_toxic, left_toxic = self._probability(np.asarray(toxic, dtype=float), at, len(self.contexts), shared)
-        p_ordinary, left_ordinary = self._probability(np.asarray(ordinary, dtype=float), at, len(self.contexts), shared)
+        p_toxic, left_toxic = self._probability(toxic, at, len(self.contexts), shared)
+        p_ordinary, left_ordinary = self._probability(ordinary, at, len(self.contexts), shared)
         self.known, self.unseen = np.log(p_toxic / p_ordinary), np.log(left_toxic / left_ordinary)
 
     @staticmethod
@@ -105,32 +118,28 @@ class SpellingModels:
             shorter = tail_of
         return p[shorter]
 
-    @cached_property
-    def _tables(self) -> tuple[dict[str, float], dict[str, float]]:
-        return dict(zip(self.grams.tolist(), self.known.tolist())), dict(zip(self.contexts.tolist(), self.unseen.tolist()))
-
-    def word_ratio(self, word: str) -> float:
-        known, unseen = self._tables
-        return sum(known[g] if g in known else unseen.get(g[:-1], 0.0) for g in spellings(word))
-
-
-class EvidenceReader:
-    """Length-normalised evidence of texts, remembering what it has worked out for each word."""
-
-    def __init__(self, models: SpellingModels):
-        self.models, self.known = models, {}
-
-    def _word(self, word: str) -> float:
-        ratio = min(self.models.word_ratio(word), 50.0)
-        value = self.known[word] = math.log1p(TOXIC_SHARE * math.expm1(ratio))
-        return value
-
-    def __call__(self, text: str) -> float:
-        words, known = set(words_of(text)), self.known
-        if len(known) > MAX_CACHED_WORDS:
-            known.clear()
-        total = math.fsum(known[w] if w in known else self._word(w) for w in words)
-        return total / max(1, len(words)) ** LENGTH_POWER
+    def word_ratios(self, words: list[str]) -> np.ndarray:
+        """The ratio of each word: the sum over its letters and its end."""
+        if not words:
+            return np.zeros(0)
+        letters = np.frombuffer("".join(f"{_PAD}{word}$" for word in words).encode("utf-32-le"), dtype="<u4")
+        rows = np.lib.stride_tricks.sliding_window_view(letters, ORDER)
+        # What ends in padding lies between two words.
+        rows = rows[rows[:, -1] != ord("^")]
+        ratios, found = _look_up(self.grams, self.known, rows.view(f"<U{ORDER}").ravel())
+        contexts = np.ascontiguousarray(rows[~found, :-1]).view(f"<U{ORDER - 1}").ravel()
+        ratios[~found] = _look_up(self.contexts, self.unseen, contexts)[0]
+        return np.add.reduceat(ratios, np.cumsum([0, *(len(word) + 1 for word in words[:-1])]))
+
+    def evidence(self, texts: list[str]) -> list[float]:
+        """Length-normalised evidence of each text."""
+        found = [set(words_of(text)) for text in texts]
+        # Sorted, since neighbours then share sequences, which are found faster.
+        words, value = sorted(set().union(*found)), {}
+        for at in range(0, len(words), WORDS_AT_A_TIME):
+            part = words[at : at + WORDS_AT_A_TIME]
+            value.update(zip(part, np.log1p(TOXIC_SHARE * np.expm1(np.minimum(self.word_ratios(part), 50.0))).tolist()))
+        return [math.fsum(map(value.__getitem__, own)) / max(1, len(own)) ** LENGTH_POWER for own in found]
 
 
 def fit_logistic(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:
@@ -212,11 +221,11 @@ def evidence_udf(spark: SparkSession, models: SpellingModels):
     """A column function: text to its evidence under ``models``."""
     shared = spark.sparkContext.broadcast(models)
 
-    @F.pandas_udf("double")
-    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        read = EvidenceReader(shared.value)
+    @F.arrow_udf("double")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([read(text) for text in texts], dtype=float)
+            parts = (texts.slice(at, TEXTS_AT_A_TIME).to_pylist() for at in range(0, len(texts), TEXTS_AT_A_TIME))
+            yield pa.array([value for part in parts for value in shared.value.evidence(part)], pa.float64())
 
     return evidence
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import zlib
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
-from dealscope.llm.id_store import pack_block, store_and_read_back, unpack_block
+from dealscope.llm.id_store import pack_block, store_and_read_back, unpack_block, write_id_store
+from dealscope.llm.packing import pack_documents
 from dealscope.llm.token_counts import count_tokens
 
 PIECES = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "<|endoftext|>", "é,", "中文", "😀.", "12,", "!!!", "aaaa", "\x00", "\r", "\n\n", "b."]
@@ -48,3 +51,15 @@ def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 1001, dtype=np.uint32)
     for kind in ("byte", "bit"):
         assert (unpack_block(pack_block(ids, kind), len(ids), kind) == ids).all()
+
+
+def test_workers_give_up_their_encoder_after_the_job(spark, documents, vocabulary, tmp_path):
+    write_id_store(documents(["some made up words"] * 40).repartition(8), vocabulary, str(tmp_path / "ids"))
+    pack_documents(documents(["some made up words"] * 40).repartition(8), vocabulary, str(tmp_path / "packed"))
+
+    def encoders(batches):
+        for _ in batches:
+            pass
+        yield pd.DataFrame({"n": [sum(type(x).__name__ == "IdEncoder" for x in gc.get_objects())]})
+
+    assert {row.n for row in spark.range(0, 64, 1, 8).mapInPandas(encoders, "n long").collect()} == {0}
