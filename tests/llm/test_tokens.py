@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import gc
 import random
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from dealscope.llm.encoding import IdEncoder
 from dealscope.llm.id_store import pack_block, store_and_read_back, unpack_block, write_id_store
 from dealscope.llm.packing import pack_documents
 from dealscope.llm.token_counts import count_tokens
@@ -63,3 +66,33 @@ def test_workers_give_up_their_encoder_after_the_job(spark, documents, vocabular
         yield pd.DataFrame({"n": [sum(type(x).__name__ == "IdEncoder" for x in gc.get_objects())]})
 
     assert {row.n for row in spark.range(0, 64, 1, 8).mapInPandas(encoders, "n long").collect()} == {0}
+
+
+def test_new_words_are_encoded_together(vocabulary):
+    # Made-up words, each met once, with marks, digits and line ends between them.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdeilnorstuéß", k=9)) + rng.choice(["", "", ",", ".", "7", "'s", ".)"]) for _ in range(20_000)]
+    texts = [rng.choice([" ", "\n"]).join(words[at : at + 100]) for at in range(0, len(words), 100)]
+    encoder, calls = IdEncoder(vocabulary), 0
+
+    def count(_frame, event, _arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        found = [ids for part in encoder.encode(pa.array(texts)) for ids in part]
+    finally:
+        sys.setprofile(None)
+    library = Tokenizer.from_file(vocabulary)
+    assert found == [np.array(library.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert calls < len(words) / 4
+
+
+def test_texts_are_encoded_alike_when_their_words_are_known(vocabulary):
+    texts, library, encoder = [t or "" for t in odd_texts()], Tokenizer.from_file(vocabulary), IdEncoder(vocabulary)
+    wanted = [np.array(library.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    for _ in range(2):
+        assert [ids for part in encoder.encode(pa.array(texts)) for ids in part] == wanted
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+    assert [ids for part in encoder.encode(pa.array(["", ""])) for ids in part] == [b"", b""]
