@@ -25,7 +25,7 @@ from dealscope.llm.pretokens import END_OF_TEXT
 
 MAX_CACHED_WORDS = 300_000
 # Text that is cut at a time, in bytes; a longer text stands alone.
-BYTES_AT_A_TIME = 20_000_000
+BYTES_AT_A_TIME = 4_000_000
 # Units that the library gets as one text, and texts that it gets at a time.
 UNITS_IN_A_TEXT = 200
 TEXTS_AT_A_TIME = 50
@@ -136,6 +136,8 @@ class IdEncoder:
             stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_A_TIME, side="right")))
             yield self._encode(texts.slice(start, stop - start))
             start = stop
+        # Workers outlive their tasks, and Arrow would keep the memory of the arrays.
+        pa.default_memory_pool().release_unused()
 
 
 class SharedEncoder:
