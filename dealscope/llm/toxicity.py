@@ -189,6 +189,19 @@ def count_spellings(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
+def _spelling_arrays(counted: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter sequences and both their counts as plain arrays. One batch at a time becomes Python
+    texts: as rows of objects, they would take several times the memory of the models."""
+    grams = np.empty(len(counted), dtype=f"<U{ORDER}")
+    at = 0
+    for part in counted["gram"].chunks:
+        for start in range(0, len(part), WORDS_AT_A_TIME):
+            texts = part.slice(start, WORDS_AT_A_TIME).to_pylist()
+            grams[at : at + len(texts)] = texts
+            at += len(texts)
+    return grams, counted["toxic"].to_numpy(), counted["ordinary"].to_numpy()
+
+
 def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[SpellingModels, tuple[float, float]]:
     """Both spelling models and the logistic curve, from labels outside the held-out third.
 
@@ -204,9 +217,7 @@ def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[SpellingModels, tupl
     path = new_run_dir(spark, "spellings")
     count_spellings(labelled.where(~tenth)).write.parquet(path)
     # Every spelling counts: toxic expressions are often among the rarest.
-    grams = spark.read.parquet(path).toPandas()
-    models = SpellingModels(grams["gram"].to_numpy(), grams["toxic"].to_numpy(), grams["ordinary"].to_numpy())
-    del grams
+    models = SpellingModels(*_spelling_arrays(spark.read.parquet(path).toArrow()))
     # Toxic documents are rare: take both kinds in equal numbers, as far as there are any.
     some = labelled.where(tenth)
     shares = {row["toxic"]: row["count"] for row in usable.where(tenth).groupBy("toxic").count().collect()}
