@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.session import checked_broadcast, new_run_dir
+from dealscope.session import checked_broadcast, materialize, new_run_dir
 
 
 def file_order(name: str) -> Column:
@@ -56,7 +56,8 @@ def number_file_rows(rows: DataFrame, name: str = "seq") -> DataFrame:
     tagged = rows.withColumn("_file", F.col("_metadata.file_name")).withColumn("_scan", F.monotonically_increasing_id())
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
-    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_scan").alias("_first"))
+    # Stored, so that the size check and the numbering do not each count all rows again.
+    files = materialize(stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_scan").alias("_first")))
     # One row per file passes the window.
     before = F.sum("_n").over(Window.orderBy(file_order("_file")).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
     offsets = files.select("_file", (before - F.col("_first") + 1).alias("_offset"))

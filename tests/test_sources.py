@@ -199,3 +199,23 @@ def test_json_arrays_of_deals_are_numbered_in_order(spark):
             json.dump([{"id": i} for i in ids], f, indent=1)
     got = json_snapshot.read_deals_json(spark, folder, multiline=True).orderBy("deal_seq").select("deal_seq", "id")
     assert [tuple(r) for r in got.collect()] == [(1, 4), (2, 3), (3, 8)]
+
+
+def test_rows_of_each_file_are_counted_once(spark, tmp_path):
+    from dealscope import schemas
+    from dealscope.sources import csv_exports
+
+    # Deals made up for the test: one row twice, one without a position, one with nulls alone.
+    rows = [(i, i, "1.1 LEADS", "1 COMERCIAL", 1, "Ganho", i, f"t{i}") + (None,) * 6 for i in (3, 1, 2, 2)]
+    rows += [(9, None, "1.2 VISITA") + (None,) * 11, (8, 4) + (None,) * 12]
+    df = spark.createDataFrame(rows, schemas.DEAL_ROW).repartition(3)
+    csv_exports.write_flat_csv(df, str(tmp_path / "csv"))
+    back = csv_exports.read_flat_csv(spark, str(tmp_path / "csv"))
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    got = [(r.deal_seq, r.stage_detail, r.person, r.title) for r in back.orderBy("deal_seq").collect()]
+    lead = "1.1 LEADS"
+    assert got == [(1, "1.2 VISITA", None, None), (2, lead, 1, "t1"), (3, lead, 2, "t2"), (4, lead, 2, "t2"), (5, lead, 3, "t3"),
+                   (6, None, None, None)]
+    none = jobs.flat_csv_round_trip(df.limit(0), str(tmp_path / "none"))
+    assert none.columns[0] == "deal_seq" and none.count() == 0
