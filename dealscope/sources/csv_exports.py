Write normalised CSV exports without sorting them (normalised_csv_round_trip)

Symptom: Writing the normalised layout read and normalised every deal twice and shuffled all of them.
Evidence: The deals were sorted before the write. A sort over several tasks first reads its whole input to find the ranges, then again to deal the rows out. Over 1,800,000 deals normalised_csv_round_trip read 5,396,810 rows and shuffled 162 MB.
Fix: The leading index column already tells the order, so each task writes its rows as they come. Files hold at most 200,000 rows, since a single task reads a file back. Whoever needs the lines of the files in order sorts by the index.
Effect: at 1 GB of input CPU 531 -> 471 s, shuffle 1.59 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.92 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 235 -> 0 MB; at 6 GB of input CPU 2099 -> 1696 s, shuffle 9.53 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.82 -> 23.75 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 235 -> 0 MB; with hot keys, at 1 GB of input CPU 493 -> 410 s, shuffle 1.58 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.90 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 268 -> 0 MB.

@@ -7,7 +7,8 @@ newlines), which makes each file one read task; parallelism comes from files.
 
 Row order is not stored in the flat layout, so the reader recovers it: files are
 written in order (part files follow the sort), and inside an unsplit file the
-scan order is the file order.
+scan order is the file order. The normalised layout stores the order as its index,
+so its rows are written where they are, without a sort.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from dealscope.operators.numbering import number_file_rows
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
+# Most rows of one normalised file, which a single task reads back.
+ROWS_PER_FILE = 200_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -79,9 +83,10 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_normalised_csv(deals: DataFrame, path: str, index_col: str = "export_pos") -> None:
-    """Write the normalised layout: an unnamed leading index, then 12 columns, overwriting."""
-    out = deals.orderBy(index_col).select(F.col(index_col).alias(""), *V.NORMALISED_COLUMNS)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Write the normalised layout: an unnamed leading index, then 12 columns, overwriting.
+    The index tells the order; the rows of the files are in the order of ``deals``."""
+    out = deals.select(F.col(index_col).alias(""), *V.NORMALISED_COLUMNS)
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_normalised_csv(spark: SparkSession, path: str, index_name: str = "export_pos") -> DataFrame:

@@ -219,3 +219,30 @@ def test_rows_of_each_file_are_counted_once(spark, tmp_path):
                    (6, None, None, None)]
     none = jobs.flat_csv_round_trip(df.limit(0), str(tmp_path / "none"))
     assert none.columns[0] == "deal_seq" and none.count() == 0
+
+
+def test_normalised_csv_reads_its_deals_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from dealscope import schemas
+    from dealscope.sources import csv_exports
+
+    # Deals made up for the test: odd texts, one row twice, one without a position or client, one incomplete.
+    monkeypatch.setattr(csv_exports, "ROWS_PER_FILE", 2)
+    created = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+
+    def deal(position, title, person, status="Ganho"):
+        return (1, position, "1.1 LEADS", "1\u00a0COMERCIAL", 1, status, person, title, created, None, None, None, title, None)
+
+    rows = [deal(3, ' a "b", c ', 7), deal(1, "two\nlines", 8), deal(2, "NA", 9), deal(2, "NA", 9), deal(None, None, None), deal(4, "x", 5, None)]
+    read = Observation()
+    df = spark.createDataFrame(rows, schemas.DEAL_ROW).repartition(2).observe(read, F.count(F.lit(1)).alias("rows"))
+    back = jobs.normalised_csv_round_trip(df, str(tmp_path / "csv"))
+    got = {(r.export_pos, r.stage_name, r.title, r.description, r.id, r.date_created) for r in back.collect()}
+    day = dt.date(2024, 1, 5)
+    assert back.count() == 5
+    assert got == {(p, "COMERCIAL", t, t, i, day) for p, t, i in ((3, ' a "b", c ', 7), (1, "two\nlines", 8), (2, "NA", 9), (None, None, None))}
+    assert read.get["rows"] == len(rows)
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) <= 2
+    assert jobs.normalised_csv_round_trip(df.limit(0), str(tmp_path / "none")).count() == 0
